@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratings_engine.functions.scale import is_half_star
+from ratings_engine.functions.scale import is_half_star, is_off_scale
 
 KEY = ("user_id", "movie_id")
 
@@ -24,7 +24,7 @@ def valid_rating(rating: Column | None = None) -> Column:
 
 def invalid_ratings(ratings: DataFrame) -> DataFrame:
     """Quarantine: every row whose rating is null or off the half-star scale, duplicates kept."""
-    return ratings.filter(~valid_rating())
+    return ratings.filter(is_off_scale(F.col("rating")))
 
 
 def latest_per_key(rows: DataFrame, key: tuple[str, ...], order: list[str],

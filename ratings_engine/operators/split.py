@@ -34,6 +34,8 @@ from ratings_engine.storage import write_intermediate
 STRATA_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 HEX_DIGITS_PER_LEVEL = 3
 MAX_ROWS_PER_TASK = 1_000_000
+# Largest (rating, prefix) histogram read on the driver; beyond it ratings are treated as continuous.
+MAX_HISTOGRAM_ROWS = 200_000
 
 
 def rating_breaks(ratings: DataFrame, probs: Sequence[float] = STRATA_PROBS,
@@ -53,11 +55,42 @@ def rating_breaks(ratings: DataFrame, probs: Sequence[float] = STRATA_PROBS,
     return sorted({float(v) for v in values}) if values else []
 
 
+def breaks_from_counts(value_counts: Sequence[tuple[float, int]],
+                       probs: Sequence[float] = STRATA_PROBS) -> list[float]:
+    """Distinct interpolated quantiles (position ``1 + (n - 1) p``) from a value histogram."""
+    ordered = sorted(value_counts)
+    n = sum(c for _, c in ordered)
+    if n == 0:
+        return []
+
+    def value_at(rank: int) -> float:
+        seen = 0
+        for v, c in ordered:
+            seen += c
+            if rank < seen:
+                return v
+        return ordered[-1][0]
+
+    out = set()
+    for p in probs:
+        h = (n - 1) * Fraction(str(p))
+        lo = int(h)
+        frac = float(h - lo)
+        a = value_at(lo)
+        b = value_at(min(lo + 1, n - 1))
+        out.add(a if frac == 0 else a + frac * (b - a))
+    return sorted(out)
+
+
 def stratum_of(rating: Column, breaks: Sequence[float]) -> Column:
     below = sum((rating > F.lit(b)).cast("long") for b in breaks) if breaks else F.lit(0)
     return F.greatest(F.lit(1).cast("long"), below)
 
 
+def _stratum_index(value: float, breaks: Sequence[float]) -> int:
+    return max(1, sum(1 for b in breaks if b < value))
+
+
 def stratum_bounds(breaks: Sequence[float]) -> dict[int, tuple[float, float]]:
     if len(breaks) == 1:
         return {1: (breaks[0], breaks[0])}
@@ -71,18 +104,57 @@ def holdout_quota(n_rows: Column, p: float) -> Column:
             / F.lit(frac.denominator)).cast("long")
 
 
+def _quota(n_rows: int, p: float) -> int:
+    frac = Fraction(str(p))
+    return -((-n_rows * frac.numerator) // frac.denominator)
+
+
+def _rating_histogram(ratings: DataFrame, extra: Column | None = None,
+                      max_rows: int = MAX_HISTOGRAM_ROWS) -> list | None:
+    """``(rating, [extra], count)`` rows, or None when there are more than ``max_rows``.
+
+    For ratings on a fixed scale the histogram is tiny; a continuous rating
+    column overflows the bound and callers fall back to sketch-free plans.
+    """
+    keys = [F.col("rating")] + ([extra.alias("bucket")] if extra is not None else [])
+    rows = ratings.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return rows
+
+
+def _strata_rows(breaks: Sequence[float], counts: dict[int, int], p: float) -> list[tuple]:
+    bounds = stratum_bounds(breaks)
+    return [(s, bounds[s][0], bounds[s][1], n, _quota(n, p)) for s, n in sorted(counts.items()) if n > 0]
+
+
+STRATA_SCHEMA = "stratum bigint, lo double, hi double, n_rows bigint, n_holdout bigint"
+
+
 def rating_strata(ratings: DataFrame, p: float = 0.1,
                   approx_accuracy: int | None = None,
                   breaks: Sequence[float] | None = None) -> DataFrame:
-    """One row per non-empty stratum: ``stratum, lo, hi, n_rows, n_holdout``."""
+    """One row per non-empty stratum: ``stratum, lo, hi, n_rows, n_holdout``.
+
+    Exact strata on a rating scale come from one small histogram job; with
+    ``approx_accuracy`` (or a continuous rating column) the breaks come from a
+    quantile aggregate and the counts from a second aggregation.
+    """
     spark = ratings.sparkSession
+    hist = None if approx_accuracy is not None or breaks is not None else _rating_histogram(ratings)
+    if hist is not None:
+        value_counts = [(r["rating"], r["n"]) for r in hist]
+        breaks = breaks_from_counts(value_counts)
+        counts: dict[int, int] = {}
+        for v, n in value_counts:
+            counts[_stratum_index(v, breaks)] = counts.get(_stratum_index(v, breaks), 0) + n
+        return spark.createDataFrame(_strata_rows(breaks, counts, p), STRATA_SCHEMA)
     if breaks is None:
         breaks = rating_breaks(ratings, approx_accuracy=approx_accuracy)
-    schema = "stratum bigint, lo double, hi double, n_rows bigint, n_holdout bigint"
     if not breaks:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], STRATA_SCHEMA)
     bounds = stratum_bounds(breaks)
-    counts = ratings.groupBy(stratum_of(F.col("rating"), breaks).alias("stratum")) \
+    counts_df = ratings.groupBy(stratum_of(F.col("rating"), breaks).alias("stratum")) \
         .agg(F.count(F.lit(1)).alias("n_rows"))
     lo = hi = None
     for j, (a, b) in bounds.items():
@@ -90,7 +162,7 @@ def rating_strata(ratings: DataFrame, p: float = 0.1,
               else lo.when(F.col("stratum") == j, F.lit(a)))
         hi = (F.when(F.col("stratum") == j, F.lit(b)) if hi is None
               else hi.when(F.col("stratum") == j, F.lit(b)))
-    return counts.select(
+    return counts_df.select(
         "stratum", lo.alias("lo"), hi.alias("hi"), "n_rows",
         holdout_quota(F.col("n_rows"), p).alias("n_holdout"))
 
@@ -101,9 +173,33 @@ def _key_le(h: str, u: int, m: int) -> Column:
     return (hc < F.lit(h)) | ((hc == F.lit(h)) & ((uc < F.lit(u)) | ((uc == F.lit(u)) & (mc <= F.lit(m)))))
 
 
-def _cutoff_keys(keyed: DataFrame, quotas: dict[int, tuple[int, int]],
+def _any(conditions: list[Column]) -> Column:
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out | c
+    return out
+
+
+def _locate(buckets: list[tuple[str, int]], remaining: int) -> tuple[str, int, int]:
+    """The bucket (in draw order) holding the ``remaining``-th row: (bucket, its size, rank inside)."""
+    before = 0
+    for bucket, n in sorted(buckets):
+        if before + n >= remaining:
+            return bucket, n, remaining - before
+        before += n
+    raise ValueError("quota exceeds the rows of the stratum")
+
+
+def _cutoff_keys(keyed: DataFrame, stratum: Column, quotas: dict[int, tuple[int, int]],
+                 level_one: dict[int, list[tuple[str, int]]] | None,
                  max_rows_per_task: int) -> dict[int, tuple[str, int, int] | None]:
-    """Per stratum, the key of its last held-out row (None: every row is held out)."""
+    """Per stratum, the key of its last held-out row (None: every row is held out).
+
+    A radix select over the hex digest: counts per prefix locate the prefix
+    holding the cut-off row, and the search narrows into it three hex digits
+    at a time until it holds at most ``max_rows_per_task`` rows, which one
+    task then ranks.
+    """
     cutoffs: dict[int, tuple[str, int, int] | None] = {}
     pending: dict[int, tuple[str, int]] = {}
     for s, (n_rows, quota) in quotas.items():
@@ -112,45 +208,35 @@ def _cutoff_keys(keyed: DataFrame, quotas: dict[int, tuple[int, int]],
         elif quota > 0:
             pending[s] = ("", quota)
     width = 0
+    final: dict[int, tuple[str, int]] = {}
     while pending:
         width += HEX_DIGITS_PER_LEVEL
-        in_scope = None
-        for s, (prefix, _) in pending.items():
-            cond = (F.col("stratum") == s) & F.col("draw").startswith(prefix)
-            in_scope = cond if in_scope is None else in_scope | cond
-        counts = (keyed.filter(in_scope)
-                  .groupBy("stratum", F.substring("draw", 1, width).alias("bucket"))
-                  .agg(F.count(F.lit(1)).alias("n"))
-                  .collect())
-        by_stratum: dict[int, list[tuple[str, int]]] = {}
-        for row in counts:
-            by_stratum.setdefault(row["stratum"], []).append((row["bucket"], row["n"]))
-        final: dict[int, tuple[str, int]] = {}
+        if width == HEX_DIGITS_PER_LEVEL and level_one is not None:
+            by_stratum = level_one
+        else:
+            scope = _any([(stratum == s) & F.col("draw").startswith(prefix)
+                          for s, (prefix, _) in pending.items()])
+            rows = (keyed.filter(scope)
+                    .groupBy(stratum.alias("stratum"), F.substring("draw", 1, width).alias("bucket"))
+                    .agg(F.count(F.lit(1)).alias("n")).collect())
+            by_stratum = {}
+            for row in rows:
+                by_stratum.setdefault(row["stratum"], []).append((row["bucket"], row["n"]))
         for s, (_, remaining) in list(pending.items()):
-            before = 0
-            for bucket, n in sorted(by_stratum[s]):
-                if before + n >= remaining:
-                    rank = remaining - before
-                    if n <= max_rows_per_task or width >= 32:
-                        final[s] = (bucket, rank)
-                        del pending[s]
-                    else:
-                        pending[s] = (bucket, rank)
-                    break
-                before += n
-        if final:
-            cond = None
-            for s, (bucket, _) in final.items():
-                c = (F.col("stratum") == s) & F.col("draw").startswith(bucket)
-                cond = c if cond is None else cond | c
-            order = Window.partitionBy("stratum").orderBy("draw", "user_id", "movie_id")
-            ranked = keyed.filter(cond).withColumn("_rank", F.row_number().over(order))
-            pick = None
-            for s, (_, rank) in final.items():
-                c = (F.col("stratum") == s) & (F.col("_rank") == rank)
-                pick = c if pick is None else pick | c
-            for row in ranked.filter(pick).select("stratum", "draw", "user_id", "movie_id").collect():
-                cutoffs[row["stratum"]] = (row["draw"], row["user_id"], row["movie_id"])
+            bucket, size, rank = _locate(by_stratum[s], remaining)
+            del pending[s]
+            if size <= max_rows_per_task or width >= 32:
+                final[s] = (bucket, rank)
+            else:
+                pending[s] = (bucket, rank)
+    if final:
+        scope = _any([(stratum == s) & F.col("draw").startswith(bucket) for s, (bucket, _) in final.items()])
+        order = Window.partitionBy("stratum").orderBy("draw", "user_id", "movie_id")
+        ranked = keyed.filter(scope).select(stratum.alias("stratum"), "draw", "user_id", "movie_id") \
+            .withColumn("_rank", F.row_number().over(order))
+        pick = _any([(F.col("stratum") == s) & (F.col("_rank") == rank) for s, (_, rank) in final.items()])
+        for row in ranked.filter(pick).collect():
+            cutoffs[row["stratum"]] = (row["draw"], row["user_id"], row["movie_id"])
     return cutoffs
 
 
@@ -160,29 +246,47 @@ def stratified_split(ratings: DataFrame, p: float = 0.1, seed: int = 1,
                      materialize: bool = True) -> DataFrame:
     """Every rating once, plus ``stratum`` and ``is_holdout``.
 
-    Keeps all input columns.  The keyed ratings are written once to the
-    checkpoint folder (``materialize``) because the draw reads them several
-    times.
+    Keeps all input columns.  The ratings with their draw keys are written
+    once to the checkpoint folder (``materialize``) because the draw reads
+    them several times.  On a rating scale, one histogram job over
+    (rating, first hex digits of the draw key) yields the breaks, the stratum
+    sizes and the first level of the radix select at once.
     """
-    breaks = rating_breaks(ratings, approx_accuracy=approx_accuracy)
-    keyed = ratings.select(
-        *ratings.columns,
-        stratum_of(F.col("rating"), breaks).alias("stratum"),
-        draw_key(seed, "user_id", "movie_id").alias("draw"))
+    keyed = ratings.select(*ratings.columns, draw_key(seed, "user_id", "movie_id").alias("draw"))
     if materialize:
-        keyed = write_intermediate(keyed, "stratified-ratings")
+        keyed = write_intermediate(keyed, "drawn-ratings")
+    hist = None
+    if approx_accuracy is None:
+        hist = _rating_histogram(keyed, F.substring("draw", 1, HEX_DIGITS_PER_LEVEL))
+    level_one: dict[int, list[tuple[str, int]]] | None = None
+    if hist is not None:
+        totals: dict[float, int] = {}
+        for r in hist:
+            totals[r["rating"]] = totals.get(r["rating"], 0) + r["n"]
+        breaks = breaks_from_counts(list(totals.items()))
+        per_bucket: dict[int, dict[str, int]] = {}
+        for r in hist:
+            b = per_bucket.setdefault(_stratum_index(r["rating"], breaks), {})
+            b[r["bucket"]] = b.get(r["bucket"], 0) + r["n"]
+        level_one = {s: list(b.items()) for s, b in per_bucket.items()}
+        counts = {s: sum(b.values()) for s, b in per_bucket.items()}
+    else:
+        breaks = rating_breaks(keyed, approx_accuracy=approx_accuracy)
+        counts = {r["stratum"]: r["n_rows"] for r in
+                  rating_strata(keyed, p, breaks=breaks).select("stratum", "n_rows").collect()}
+    stratum = stratum_of(F.col("rating"), breaks)
     if not breaks:
-        return keyed.withColumn("is_holdout", F.lit(False)).drop("draw")
-    strata = rating_strata(keyed, p, breaks=breaks).select("stratum", "n_rows", "n_holdout").collect()
-    quotas = {r["stratum"]: (r["n_rows"], r["n_holdout"]) for r in strata}
-    cutoffs = _cutoff_keys(keyed, quotas, max_rows_per_task)
+        return keyed.select(*ratings.columns, stratum.alias("stratum"), F.lit(False).alias("is_holdout"))
+    quotas = {s: (n, _quota(n, p)) for s, n in counts.items()}
+    cutoffs = _cutoff_keys(keyed, stratum, quotas, level_one, max_rows_per_task)
     flag = None
     for s, key in cutoffs.items():
         held = F.lit(True) if key is None else _key_le(*key)
         flag = F.when(F.col("stratum") == s, held) if flag is None \
             else flag.when(F.col("stratum") == s, held)
     flag = F.lit(False) if flag is None else flag.otherwise(F.lit(False))
-    return keyed.withColumn("is_holdout", flag).drop("draw")
+    with_stratum = keyed.select(*ratings.columns, "draw", stratum.alias("stratum"))
+    return with_stratum.select(*ratings.columns, "stratum", flag.alias("is_holdout"))
 
 
 def _seen_flags(split: DataFrame) -> DataFrame:

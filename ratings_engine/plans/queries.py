@@ -15,7 +15,7 @@ from ratings_engine.operators import (
     cleaning, distribution, ingest, joins, model, profile, sampling, split, upsert)
 from ratings_engine.operators.metrics import rmse
 from ratings_engine.plans.analysis import RatingAnalysis
-from ratings_engine.sources.tables import read_table
+from ratings_engine.sources.tables import read_table, spread_for_cpu
 
 SEED = 1
 HOLDOUT_FRACTION = 0.1
@@ -36,9 +36,13 @@ def analysis(spark: SparkSession, tables_dir: str) -> RatingAnalysis:
                           HOLDOUT_FRACTION, SEED)
 
 
+def rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_for_cpu(read_table(spark, tables_dir, "rating_lines"))
+
+
 def line_analysis(spark: SparkSession, tables_dir: str) -> RatingAnalysis:
     """The analysis over ratings and titles parsed from the raw line files only."""
-    lines = read_table(spark, tables_dir, "rating_lines")
+    lines = rating_lines(spark, tables_dir)
     ratings = upsert.latest_line_ratings(ingest.ingest_rating_lines(lines))
     titles = upsert.latest_catalogue_lines(
         ingest.parse_movie_lines(read_table(spark, tables_dir, "movie_lines")))
@@ -47,15 +51,15 @@ def line_analysis(spark: SparkSession, tables_dir: str) -> RatingAnalysis:
 
 # -- ingest and cleaning -------------------------------------------------------------
 def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_rating_lines(read_table(spark, tables_dir, "rating_lines"))
+    return ingest.ingest_rating_lines(rating_lines(spark, tables_dir))
 
 
 def rating_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.rating_line_rejects(read_table(spark, tables_dir, "rating_lines"))
+    return ingest.rating_line_rejects(rating_lines(spark, tables_dir))
 
 
 def read_rating_lines_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.read_rating_lines_strict(read_table(spark, tables_dir, "rating_lines"))
+    return ingest.read_rating_lines_strict(rating_lines(spark, tables_dir))
 
 
 def ingest_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def upsert_movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = ingest.ingest_rating_lines(read_table(spark, tables_dir, "rating_lines"))
+    lines = ingest.ingest_rating_lines(rating_lines(spark, tables_dir))
     return upsert.upsert_ratings(usable_ratings(spark, tables_dir), lines)
 
 

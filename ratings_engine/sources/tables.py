@@ -23,3 +23,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name) for name in TABLE_SCHEMAS}
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer tasks.
+
+    Parsing raw text is CPU-bound; a feed that arrives as a few large files
+    would otherwise be parsed by a few tasks.  Inputs that already scan as
+    many partitions are returned unchanged, so large feeds pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
