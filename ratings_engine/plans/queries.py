@@ -15,7 +15,10 @@ from ratings_engine.operators import (
     cleaning, distribution, ingest, joins, model, profile, sampling, split, upsert)
 from ratings_engine.operators.metrics import rmse
 from ratings_engine.plans.analysis import RatingAnalysis
+from ratings_engine.session import scratch_path
 from ratings_engine.sources.tables import read_table, spread_for_cpu
+from ratings_engine.streaming import catalogue, latest_ratings, movie_counts
+from ratings_engine.streaming import rating_lines as rating_line_stream
 
 SEED = 1
 HOLDOUT_FRACTION = 0.1
@@ -305,3 +308,32 @@ def prepare_rating_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     sets = a.sets.select("user_id", "movie_id", "rating", "rated_at", "is_test")
     return joins.enrich_ratings(sets, a.movies) \
         .select("user_id", "movie_id", "rating", "rated_at", "title", "genres", "is_test")
+
+
+# -- streams (run until the present input is processed, then read the result) ------------
+def stream_ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = scratch_path(spark, "stream-rating-lines")
+    rating_line_stream.ingest_rating_line_stream(
+        spark, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="rating_lines.parquet")
+    return rating_line_stream.read_ingested(spark, f"{work}/out")
+
+
+def stream_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = scratch_path(spark, "stream-latest-ratings")
+    latest_ratings.latest_rating_stream(
+        spark, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="movie_ratings.parquet")
+    return latest_ratings.read_latest(spark, f"{work}/out")
+
+
+def stream_movie_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = scratch_path(spark, "stream-movie-counts")
+    movie_counts.movie_count_stream(
+        spark, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="movie_ratings.parquet")
+    return movie_counts.read_movie_counts(spark, f"{work}/out")
+
+
+def stream_upsert_movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = scratch_path(spark, "stream-catalogue")
+    catalogue.catalogue_update_stream(
+        spark, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="movie_lines.parquet")
+    return catalogue.read_catalogue(spark, read_table(spark, tables_dir, "movies"), f"{work}/out")

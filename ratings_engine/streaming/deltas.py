@@ -1,0 +1,48 @@
+"""The per-(user, movie) state function of the running movie counts.
+
+It depends on numpy and pandas only and is shipped to executors by value, so workers
+need nothing from this package installed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+
+def _winner(pdf: pd.DataFrame) -> tuple[int, int, float]:
+    rated = pdf["rated_us"].to_numpy()
+    loaded = pdf["loaded_us"].to_numpy()
+    rating = pdf["rating"].to_numpy()
+    i = 0 if len(rated) == 1 else int(np.lexsort((rating, loaded, rated))[-1])
+    return int(rated[i]), int(loaded[i]), float(rating[i])
+
+
+def rating_deltas(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emits the per-movie change when this key's current rating changes.
+
+    State is the winning ``(rated_us, loaded_us, rating)``; a new winner is
+    any row ordering above it.  A first rating yields ``(+1, r)``, a
+    replacement ``(0, r_new - r_old)``, anything else nothing.
+    """
+    best = None
+    for pdf in batches:
+        if len(pdf):
+            candidate = _winner(pdf)
+            if best is None or candidate > best:
+                best = candidate
+    stored = tuple(state.get) if state.exists else None
+    if best is None or (stored is not None and best <= stored):
+        return
+    state.update(best)
+    if stored is None:
+        d_n, d_sum = 1, best[2]
+    elif best[2] != stored[2]:
+        d_n, d_sum = 0, best[2] - stored[2]
+    else:
+        return
+    yield pd.DataFrame({"movie_id": np.array([key[1]], dtype="int64"),
+                        "d_n": np.array([d_n], dtype="int64"),
+                        "d_sum": np.array([d_sum], dtype="float64")}, copy=False)
