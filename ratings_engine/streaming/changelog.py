@@ -24,7 +24,8 @@ def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
 def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written so far (without the epoch column); empty before the first batch."""
     try:
-        df = spark.read.schema(schema.add("epoch", T.LongType())).parquet(path)
+        with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+        df = spark.read.schema(with_epoch).parquet(path)
         return df.drop("epoch")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
