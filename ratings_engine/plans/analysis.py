@@ -42,6 +42,15 @@ class RatingAnalysis:
         self.lams = list(lambda_values() if lams is None else lams)
         self.max_broadcast_rows = max_broadcast_rows
 
+    @classmethod
+    def from_holdout(cls, drawn: DataFrame, movies: DataFrame | None = None,
+                     lams: Sequence[float] | None = None,
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "RatingAnalysis":
+        """An analysis over a holdout drawn elsewhere (``is_holdout`` given per row)."""
+        analysis = cls(drawn, movies, lams=lams, max_broadcast_rows=max_broadcast_rows)
+        analysis.__dict__["drawn"] = drawn
+        return analysis
+
     # -- split -----------------------------------------------------------------
     @cached_property
     def drawn(self) -> DataFrame:
