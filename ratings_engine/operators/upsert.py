@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratings_engine.functions.scale import is_half_star
 from ratings_engine.operators.cleaning import latest_per_key
 
 
@@ -57,3 +58,25 @@ def upsert_ratings(usable: DataFrame, ingested: DataFrame) -> DataFrame:
     return latest_per_key(pooled, ("user_id", "movie_id"),
                           ["rated_at", "_source", "_batch", "_line_no"], ["rating"]) \
         .select("user_id", "movie_id", "rating", "rated_at")
+
+
+def upsert_ratings_from_facts(facts: DataFrame, ingested: DataFrame) -> DataFrame:
+    """``upsert_ratings(clean_ratings(facts), ingested)`` in a single aggregation.
+
+    Valid fact rows and ingested lines are pooled and reduced once by
+    (user, movie) with one ordering struct: ``rated_at`` first; on a tie a
+    line beats a fact row; fact rows then order by ``loaded_at`` and lines by
+    batch name and line number; the higher rating last.  The fact table is
+    shuffled once instead of once for cleaning and again for the merge.
+    """
+    fact_rows = facts.filter(is_half_star(F.col("rating"))).select(
+        "user_id", "movie_id", "rating", "rated_at", F.lit(0).alias("_source"), "loaded_at",
+        F.lit("").alias("_batch"), F.lit(0).cast("long").alias("_line_no"))
+    line_rows = ingested.select(
+        "user_id", "movie_id", "rating", "rated_at", F.lit(1).alias("_source"),
+        F.lit(None).cast("timestamp").alias("loaded_at"), F.col("batch").alias("_batch"),
+        F.col("line_no").alias("_line_no"))
+    pooled = fact_rows.unionByName(line_rows)
+    return latest_per_key(pooled, ("user_id", "movie_id"),
+                          ["rated_at", "_source", "loaded_at", "_batch", "_line_no", "rating"], []) \
+        .select("user_id", "movie_id", "rating", "rated_at")

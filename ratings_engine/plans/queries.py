@@ -76,7 +76,7 @@ def upsert_movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = ingest.ingest_rating_lines(rating_lines(spark, tables_dir))
-    return upsert.upsert_ratings(usable_ratings(spark, tables_dir), lines)
+    return upsert.upsert_ratings_from_facts(read_table(spark, tables_dir, "movie_ratings"), lines)
 
 
 def clean_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,3 +85,20 @@ def test_popularity_filter_rule(spark):
     movies = spark.createDataFrame([(1, "One"), (9, "Nine")], "movie_id bigint, title string")
     kept = profile.filter_by_popularity(usable, movies, min_count=4, exact_counts=(2,), exclude=(9,))
     assert sorted({(r.movie_id, r.n_ratings, r.title) for r in kept.collect()}) == [(1, 5, "One"), (2, 2, None)]
+
+
+def test_fused_upsert_equals_clean_then_merge(spark):
+    from ratings_engine.operators import upsert
+    t = [dt.datetime(2006, 1, d) for d in range(1, 6)]
+    facts = spark.createDataFrame(
+        [(1, 1, 3.0, t[1], t[1]), (1, 1, 4.0, t[1], t[2]), (2, 2, 2.0, t[3], t[3]), (3, 3, None, t[4], t[4]),
+         (4, 4, 1.0, t[0], t[0])],
+        "user_id bigint, movie_id bigint, rating double, rated_at timestamp, loaded_at timestamp")
+    lines = spark.createDataFrame(
+        [("b1", 1, 1, 1, 5.0, t[1]), ("b0", 9, 2, 2, 1.0, t[3]), ("b1", 2, 2, 2, 1.5, t[3]),
+         ("b1", 3, 3, 3, 2.5, t[0]), ("b2", 1, 4, 4, 0.5, t[0]), ("b2", 1, 4, 4, 0.5, t[0])],
+        "batch string, line_no bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp")
+    fused = sorted(tuple(r) for r in upsert.upsert_ratings_from_facts(facts, lines).collect())
+    staged = sorted(tuple(r) for r in upsert.upsert_ratings(cleaning.clean_ratings(facts), lines).collect())
+    assert fused == staged
+    assert [r[2] for r in fused] == [5.0, 1.5, 2.5, 0.5]
