@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from ratings_engine.operators.joins import bounded_broadcast, catalogue_side
 
 
+def filter_users(ratings: DataFrame, users: DataFrame | Sequence[int],
+                 max_broadcast_rows: int | None = None) -> DataFrame:
+    """Ratings of the given users: a literal list becomes an ``IN`` filter that reaches the scan;
+    a DataFrame of ``user_id`` becomes a left-semi join, broadcast when its size allows."""
+    if not isinstance(users, DataFrame):
+        return ratings.filter(F.col("user_id").isin(*[int(u) for u in users]))
+    keys = users.select("user_id").distinct()
+    keys = bounded_broadcast(keys) if max_broadcast_rows is None else bounded_broadcast(keys, max_broadcast_rows)
+    return ratings.join(keys, "user_id", "left_semi")
+
+
 def entity_counts(ratings: DataFrame) -> DataFrame:
     """Exact numbers of distinct users and distinct rated movies."""
     return ratings.agg(F.count_distinct("user_id").alias("n_users"),

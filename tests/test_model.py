@@ -96,3 +96,21 @@ def test_unseen_key_gives_null_score(spark):
 def test_flat_loss_curve_picks_lowest_penalty(spark):
     curve = spark.createDataFrame([(0.5, 1.0), (0.0, 1.0 + 1e-15), (1.0, 1.0)], "lam double, rmse double")
     assert tuning.best_lambda(curve) == (0.0, 1.0)
+
+
+def test_penalty_grid(spark):
+    from ratings_engine.functions.grid import lambda_grid, lambda_values
+    values = [r.lam for r in lambda_grid(spark).collect()]
+    assert len(values) == 41 and values[0] == 0.0 and values[-1] == 10.0 and values[1] == 0.25
+    assert lambda_values(0, 1, 0.1)[-1] == 1.0 and len(lambda_values(0, 1, 0.1)) == 11
+    with pytest.raises(ValueError):
+        lambda_values(-1, 1, 0.5)
+
+
+def test_filter_users_by_list_and_table(spark):
+    from ratings_engine.operators.profile import filter_users
+    rows = spark.createDataFrame([(1, 10, 4.0), (2, 10, 3.0), (3, 20, 2.0)],
+                                 "user_id bigint, movie_id bigint, rating double")
+    assert sorted(r.user_id for r in filter_users(rows, [1, 3]).collect()) == [1, 3]
+    users = spark.createDataFrame([(2,), (2,), (5,)], "user_id bigint")
+    assert [r.user_id for r in filter_users(rows, users).collect()] == [2]

@@ -96,3 +96,16 @@ def test_text_files_round_trip(spark, tmp_path):
                      ("ratings-02.dat", 1, 2, 20, 3.0)]
     with pytest.raises(Exception, match="malformed rating line"):
         text_files.read_ratings_text_strict(spark, str(tmp_path)).collect()
+
+
+def test_delimiter_normalising_and_catalogue_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ratings_engine.functions.text import normalize_delimiter
+    df = spark.createDataFrame([("1::2::3",)], "line string")
+    assert df.select(normalize_delimiter(F.col("line")).alias("x")).first().x == "1\t2\t3"
+    # Made-up catalogue file with a BOM, CRLF endings and a title holding an extra delimiter.
+    (tmp_path / "catalogue-2013-01").write_bytes("﻿5::Five: Part::Two (1990)::Drama\r\n6::Six\r\n".encode())
+    got = [(r.line_no, r.movie_id, r.title, r.genres)
+           for r in text_files.read_movies_text(spark, str(tmp_path)).orderBy("line_no").collect()]
+    assert got == [(1, 5, "Five: Part", "Two (1990)::Drama"), (2, 6, "Six", "")]
