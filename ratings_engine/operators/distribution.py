@@ -30,15 +30,17 @@ def _whiskers(values: DataFrame, quartiles: DataFrame, by: str, value: str, weig
     return out.withColumnRenamed("_g", by).select(by, *BOX_COLUMNS)
 
 
-def box_stats(df: DataFrame, by: str = "title", value: str = "rating") -> DataFrame:
+def box_stats(df: DataFrame, by: str = "title", value: str = "rating", weight: str | None = None) -> DataFrame:
     """Per group: ``n``, interpolated quartiles, whiskers and the number of outliers.
 
     Rows are first reduced to a (group, value) histogram, which is small for
     rating scales, so a group holding a third of the data costs no more than
     any other; exact quartiles then come from ``percentile`` with frequencies.
+    ``weight`` names a count column when ``df`` already is such a histogram.
     Null groups form one group.
     """
-    hist = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_w"))
+    w = F.col(weight) if weight else F.lit(1)
+    hist = df.groupBy(by, value).agg(F.sum(w).cast("long").alias("_w"))
     quart = hist.groupBy(F.col(by).alias("_g")).agg(
         F.sum("_w").alias("n"), F.percentile(value, QUARTILES, F.col("_w")).alias("_q"))
     quart = quart.select("_g", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),

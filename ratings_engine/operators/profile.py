@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +99,29 @@ def filter_by_popularity(ratings: DataFrame, movies: DataFrame, min_count: int =
         .select("user_id", "movie_id", "rating", "n_ratings", "title")
 
 
+def popular_rating_histogram(ratings: DataFrame, movies: DataFrame, min_count: int = 320,
+                             exact_counts: Sequence[int] = (41,),
+                             exclude: Sequence[int] = (2085,)) -> DataFrame:
+    """``(movie_id, title, rating, n)`` counts of the ratings ``filter_by_popularity`` keeps.
+
+    One pass reduces the ratings to a (movie, rating) histogram; the
+    popularity rule and the titles are then applied to that small table, so
+    statistics over the popular ratings never move or join rating rows.
+    """
+    hist = ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = hist.groupBy("movie_id").agg(F.sum("n").alias("n_ratings"))
+    keep = F.col("n_ratings") >= min_count
+    if exact_counts:
+        keep = keep | F.col("n_ratings").isin(*exact_counts)
+    if exclude:
+        keep = keep & ~F.col("movie_id").isin(*exclude)
+    popular = bounded_broadcast(counts.filter(keep).select("movie_id"))
+    kept = hist.join(popular, "movie_id", "left_semi")
+    return kept.join(catalogue_side(movies, ["title"]), "movie_id", "left") \
+        .select("movie_id", "title", "rating", "n")
+
+
 def presence_pivot(ratings: DataFrame, movie_ids: Sequence[int]) -> DataFrame:
     """One row per user who rated any listed movie; ``movie_<id>`` is 1 if rated, else null.
 

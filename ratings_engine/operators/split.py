@@ -167,7 +167,12 @@ def rating_strata(ratings: DataFrame, p: float = 0.1,
         holdout_quota(F.col("n_rows"), p).alias("n_holdout"))
 
 
-def _key_le(h: str, u: int, m: int) -> Column:
+def _hex_prefix(width: int) -> Column:
+    """The first ``width`` hex digits of the stored digest (upper case, same order)."""
+    return F.substring(F.hex(F.col("draw")), 1, width)
+
+
+def _key_le(h: bytes, u: int, m: int) -> Column:
     """``(draw, user_id, movie_id) <= (h, u, m)`` in draw order."""
     hc, uc, mc = F.col("draw"), F.col("user_id"), F.col("movie_id")
     return (hc < F.lit(h)) | ((hc == F.lit(h)) & ((uc < F.lit(u)) | ((uc == F.lit(u)) & (mc <= F.lit(m)))))
@@ -192,7 +197,7 @@ def _locate(buckets: list[tuple[str, int]], remaining: int) -> tuple[str, int, i
 
 def _cutoff_keys(keyed: DataFrame, stratum: Column, quotas: dict[int, tuple[int, int]],
                  level_one: dict[int, list[tuple[str, int]]] | None,
-                 max_rows_per_task: int) -> dict[int, tuple[str, int, int] | None]:
+                 max_rows_per_task: int) -> dict[int, tuple[bytes, int, int] | None]:
     """Per stratum, the key of its last held-out row (None: every row is held out).
 
     A radix select over the hex digest: counts per prefix locate the prefix
@@ -200,7 +205,7 @@ def _cutoff_keys(keyed: DataFrame, stratum: Column, quotas: dict[int, tuple[int,
     at a time until it holds at most ``max_rows_per_task`` rows, which one
     task then ranks.
     """
-    cutoffs: dict[int, tuple[str, int, int] | None] = {}
+    cutoffs: dict[int, tuple[bytes, int, int] | None] = {}
     pending: dict[int, tuple[str, int]] = {}
     for s, (n_rows, quota) in quotas.items():
         if quota >= n_rows:
@@ -214,10 +219,10 @@ def _cutoff_keys(keyed: DataFrame, stratum: Column, quotas: dict[int, tuple[int,
         if width == HEX_DIGITS_PER_LEVEL and level_one is not None:
             by_stratum = level_one
         else:
-            scope = _any([(stratum == s) & F.col("draw").startswith(prefix)
+            scope = _any([(stratum == s) & _hex_prefix(len(prefix)).startswith(prefix)
                           for s, (prefix, _) in pending.items()])
             rows = (keyed.filter(scope)
-                    .groupBy(stratum.alias("stratum"), F.substring("draw", 1, width).alias("bucket"))
+                    .groupBy(stratum.alias("stratum"), _hex_prefix(width).alias("bucket"))
                     .agg(F.count(F.lit(1)).alias("n")).collect())
             by_stratum = {}
             for row in rows:
@@ -230,13 +235,14 @@ def _cutoff_keys(keyed: DataFrame, stratum: Column, quotas: dict[int, tuple[int,
             else:
                 pending[s] = (bucket, rank)
     if final:
-        scope = _any([(stratum == s) & F.col("draw").startswith(bucket) for s, (bucket, _) in final.items()])
+        scope = _any([(stratum == s) & _hex_prefix(len(bucket)).startswith(bucket)
+                      for s, (bucket, _) in final.items()])
         order = Window.partitionBy("stratum").orderBy("draw", "user_id", "movie_id")
         ranked = keyed.filter(scope).select(stratum.alias("stratum"), "draw", "user_id", "movie_id") \
             .withColumn("_rank", F.row_number().over(order))
         pick = _any([(F.col("stratum") == s) & (F.col("_rank") == rank) for s, (_, rank) in final.items()])
         for row in ranked.filter(pick).collect():
-            cutoffs[row["stratum"]] = (row["draw"], row["user_id"], row["movie_id"])
+            cutoffs[row["stratum"]] = (bytes(row["draw"]), row["user_id"], row["movie_id"])
     return cutoffs
 
 
@@ -252,12 +258,14 @@ def stratified_split(ratings: DataFrame, p: float = 0.1, seed: int = 1,
     (rating, first hex digits of the draw key) yields the breaks, the stratum
     sizes and the first level of the radix select at once.
     """
-    keyed = ratings.select(*ratings.columns, draw_key(seed, "user_id", "movie_id").alias("draw"))
+    # The digest is stored as its 16 raw bytes: binary compares byte-wise
+    # unsigned, which is the order of the hex digest, at half the size.
+    keyed = ratings.withColumn("draw", F.unhex(draw_key(seed, "user_id", "movie_id")))
     if materialize:
         keyed = write_intermediate(keyed, "drawn-ratings")
     hist = None
     if approx_accuracy is None:
-        hist = _rating_histogram(keyed, F.substring("draw", 1, HEX_DIGITS_PER_LEVEL))
+        hist = _rating_histogram(keyed, _hex_prefix(HEX_DIGITS_PER_LEVEL))
     level_one: dict[int, list[tuple[str, int]]] | None = None
     if hist is not None:
         totals: dict[float, int] = {}

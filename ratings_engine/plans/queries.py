@@ -149,7 +149,10 @@ def filter_by_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distribution.box_stats(filter_by_popularity(spark, tables_dir), "title", "rating")
+    hist = profile.popular_rating_histogram(
+        usable_ratings(spark, tables_dir), read_table(spark, tables_dir, "movies"),
+        POPULAR_MIN_COUNT, POPULAR_EXACT_COUNTS, POPULAR_EXCLUDED)
+    return distribution.box_stats(hist, "title", "rating", weight="n")
 
 
 def approx_rating_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
