@@ -1,10 +1,12 @@
 """Lookups and labels: many-to-one joins onto rating rows.
 
 Rating rows are the big side of every join here.  The catalogue has a
-guaranteed row bound and is broadcast directly.  Tables derived from the
-ratings (per-movie or per-user statistics) have no such guarantee: they are
-broadcast only after counting them against ``max_rows``; above it the join
-stays a shuffle join and adaptive execution splits skewed keys.
+guaranteed row bound and is broadcast directly.  Per-movie tables derived
+from the ratings have no such guarantee: they are broadcast only after
+counting them against ``max_rows``; above it the join stays a shuffle join
+and adaptive execution splits skewed keys.  Per-user tables grow with the
+data and are joined by shuffle; adaptive execution may still broadcast one
+whose measured size is small.
 """
 
 from __future__ import annotations

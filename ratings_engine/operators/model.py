@@ -99,9 +99,9 @@ class BiasModel:
                                    self.max_broadcast_rows)
             out = out.join(fx, "movie_id", "left")
         if self.user_effects is not None:
-            fx = bounded_broadcast(self.user_effects.select("user_id", "user_effect"),
-                                   self.max_broadcast_rows)
-            out = out.join(fx, "user_id", "left")
+            # Users grow with the data: a shuffle join, which adaptive execution
+            # turns into a broadcast when the measured table is small.
+            out = out.join(self.user_effects.select("user_id", "user_effect"), "user_id", "left")
         return out
 
     def transform(self, rows: DataFrame) -> DataFrame:

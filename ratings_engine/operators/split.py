@@ -301,7 +301,9 @@ def _seen_flags(split: DataFrame) -> DataFrame:
     """Held-out rows with ``user_seen`` / ``movie_seen``: key occurs in a non-held-out row."""
     train = split.filter(~F.col("is_holdout"))
     movies = bounded_broadcast(train.select("movie_id").distinct().withColumn("movie_seen", F.lit(True)))
-    users = bounded_broadcast(train.select("user_id").distinct().withColumn("user_seen", F.lit(True)))
+    # Users grow with the data: a shuffle join of the held-out rows only, which
+    # adaptive execution turns into a broadcast when the measured side is small.
+    users = train.select("user_id").distinct().withColumn("user_seen", F.lit(True))
     held = split.filter(F.col("is_holdout"))
     flagged = held.join(movies, "movie_id", "left").join(users, "user_id", "left")
     return flagged.select(*split.columns,
