@@ -71,14 +71,25 @@ class RatingAnalysis:
         return self.sets.filter(F.col("is_test")).select("user_id", "movie_id", "rating")
 
     # -- models ------------------------------------------------------------------
+    @cached_property
+    def movie_sums(self) -> DataFrame:
+        """Per-movie rating sum and count over train: one pass that yields ``mu`` and the statistics."""
+        return self.train.groupBy("movie_id").agg(F.sum("rating").alias("rating_sum"),
+                                                  F.count(F.lit(1)).alias("n_ratings")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def mu(self) -> float | None:
-        return model.mean_rating(self.train)
+        """Mean training rating, from the per-movie sums (no extra pass over train)."""
+        row = self.movie_sums.agg(F.sum("rating_sum").alias("s"), F.sum("n_ratings").alias("n")).first()
+        return row["s"] / row["n"] if row["n"] else None
 
     @cached_property
     def stats(self) -> DataFrame:
         """Per-movie ``residual_sum`` and ``n_ratings`` over train, shared by every penalty."""
-        return model.item_residual_stats(self.train, self.mu).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.movie_sums.select(
+            "movie_id", (F.col("rating_sum") - F.col("n_ratings") * F.lit(self.mu)).alias("residual_sum"),
+            "n_ratings")
 
     @cached_property
     def movie_effects(self) -> DataFrame:
