@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratings_engine.operators.joins import bounded_broadcast, catalogue_side
@@ -48,6 +48,15 @@ def rating_matrix_density(ratings: DataFrame) -> DataFrame:
         "density", F.when(cells > 0, F.col("n_ratings").cast("double") / cells))
 
 
+def rating_histogram(ratings: DataFrame) -> DataFrame:
+    """Usable ratings per rating value, with each value's share of all ratings."""
+    counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n_ratings"))
+    # The window spans the aggregated table (one row per rating value), not the ratings.
+    total = F.sum("n_ratings").over(Window.partitionBy())
+    return counts.select("rating", "n_ratings",
+                         (F.col("n_ratings").cast("double") / total).alias("share"))
+
+
 def item_frequency(ratings: DataFrame) -> DataFrame:
     """Ratings per movie, uncatalogued ids included."""
     return ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))

@@ -122,6 +122,10 @@ def presence_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.presence_pivot(usable_ratings(spark, tables_dir), PIVOT_MOVIES)
 
 
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.rating_histogram(usable_ratings(spark, tables_dir))
+
+
 def item_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.item_frequency(usable_ratings(spark, tables_dir))
 

@@ -251,6 +251,10 @@ PRESENCE_PIVOT_SQL = _with(_USABLE) + "SELECT user_id, " + ", ".join(
     f"max(CASE WHEN movie_id = {k} THEN 1 END) AS movie_{k}" for k in range(1, 11)) + \
     " FROM usable WHERE movie_id BETWEEN 1 AND 10 GROUP BY user_id"
 
+RATING_HISTOGRAM_SQL = _with(_USABLE) + """
+SELECT rating, count(*) AS n_ratings, count(*) / CAST(sum(count(*)) OVER () AS DOUBLE) AS share
+FROM usable GROUP BY rating"""
+
 ITEM_FREQUENCY_SQL = _with(_USABLE) + "SELECT movie_id, count(*) AS n_ratings FROM usable GROUP BY movie_id"
 
 MOVIE_RATING_STATS_SQL = _with(_USABLE) + \
