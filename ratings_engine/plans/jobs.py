@@ -63,7 +63,7 @@ def _write_models(analysis: RatingAnalysis, out_dir: str) -> DataFrame:
 
 def run_rating_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """From the rating facts: quarantine, usable ratings, split, models, sweeps and leaderboard."""
-    facts = read_table(spark, tables_dir, "movie_ratings")
+    facts = spread_for_cpu(read_table(spark, tables_dir, "movie_ratings"))
     write_table(cleaning.invalid_ratings(facts), out_dir, "invalid_ratings")
     usable = cleaning.clean_ratings(facts)
     analysis = RatingAnalysis(usable, read_table(spark, tables_dir, "movies"), HOLDOUT_FRACTION, SEED)

@@ -30,8 +30,12 @@ POPULAR_EXACT_COUNTS = (41,)
 POPULAR_EXCLUDED = (2085,)
 
 
+def rating_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_for_cpu(read_table(spark, tables_dir, "movie_ratings"))
+
+
 def usable_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_ratings(read_table(spark, tables_dir, "movie_ratings"))
+    return cleaning.clean_ratings(rating_facts(spark, tables_dir))
 
 
 def analysis(spark: SparkSession, tables_dir: str) -> RatingAnalysis:
@@ -76,7 +80,7 @@ def upsert_movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = ingest.ingest_rating_lines(rating_lines(spark, tables_dir))
-    return upsert.upsert_ratings_from_facts(read_table(spark, tables_dir, "movie_ratings"), lines)
+    return upsert.upsert_ratings_from_facts(rating_facts(spark, tables_dir), lines)
 
 
 def clean_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

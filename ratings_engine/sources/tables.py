@@ -28,9 +28,10 @@ def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields fewer tasks.
 
-    Parsing raw text is CPU-bound; a feed that arrives as a few large files
-    would otherwise be parsed by a few tasks.  Inputs that already scan as
-    many partitions are returned unchanged, so large feeds pay no shuffle.
+    Parsing raw text and the map side of the de-duplication are CPU-bound; a
+    table that arrives as a few large files would otherwise be processed by a
+    few tasks.  Inputs that already scan as many partitions are returned
+    unchanged, so large inputs pay no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
