@@ -7,7 +7,7 @@ tables go to fresh folders under ``spark.checkpoint.dir``.
 
 Run from the command line::
 
-    spark-submit -m ratings_engine.plans.jobs end-to-end --tables IN --out OUT
+    spark-submit --py-files ratings_engine.zip ratings_engine/plans/jobs.py end-to-end --tables IN --out OUT
     python -m ratings_engine.plans.jobs report --tables IN --out OUT --local 8
 """
 
