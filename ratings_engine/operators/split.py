@@ -110,12 +110,13 @@ def _quota(n_rows: int, p: float) -> int:
 
 
 def _rating_histogram(ratings: DataFrame, extra: Column | None = None,
-                      max_rows: int = MAX_HISTOGRAM_ROWS) -> list | None:
+                      max_rows: int | None = None) -> list | None:
     """``(rating, [extra], count)`` rows, or None when there are more than ``max_rows``.
 
     For ratings on a fixed scale the histogram is tiny; a continuous rating
     column overflows the bound and callers fall back to sketch-free plans.
     """
+    max_rows = MAX_HISTOGRAM_ROWS if max_rows is None else max_rows
     keys = [F.col("rating")] + ([extra.alias("bucket")] if extra is not None else [])
     rows = ratings.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).limit(max_rows + 1).collect()
     if len(rows) > max_rows:

@@ -109,3 +109,14 @@ def test_warm_start_laws(spark):
     summary = split.split_summary(sets).first()
     assert summary.n_train + summary.n_test == summary.n_rows == len(rows)
     assert summary.n_moved == len(cold)
+
+
+def test_continuous_ratings_take_the_quantile_path(spark, monkeypatch):
+    rows, df = _ratings(spark, seed=13)
+    want_strata = sorted(tuple(r) for r in split.rating_strata(df).collect())
+    want = {(r.user_id, r.movie_id) for r in split.stratified_split(df).filter("is_holdout").collect()}
+    monkeypatch.setattr(split, "MAX_HISTOGRAM_ROWS", 3)
+    assert sorted(tuple(r) for r in split.rating_strata(df).collect()) == want_strata
+    got = {(r.user_id, r.movie_id)
+           for r in split.stratified_split(df, max_rows_per_task=5).filter("is_holdout").collect()}
+    assert got == want
