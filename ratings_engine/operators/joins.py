@@ -15,7 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# About 40 MB of per-movie statistics (three 8-byte fields plus row overhead) per executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

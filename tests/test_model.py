@@ -114,3 +114,13 @@ def test_filter_users_by_list_and_table(spark):
     assert sorted(r.user_id for r in filter_users(rows, [1, 3]).collect()) == [1, 3]
     users = spark.createDataFrame([(2,), (2,), (5,)], "user_id bigint")
     assert [r.user_id for r in filter_users(rows, users).collect()] == [2]
+
+
+def test_shrunk_effects_at_zero_equal_unshrunk_and_shrink_monotonically(fixture_analysis):
+    raw = _by_key(fixture_analysis.movie_effects, "movie_id", "movie_effect")
+    assert _by_key(fixture_analysis.regularized_movie_effects(0.0), "movie_id", "movie_effect") == raw
+    previous = raw
+    for lam in (0.5, 1.0, 4.0, 10.0):
+        shrunk = _by_key(fixture_analysis.regularized_movie_effects(lam), "movie_id", "movie_effect")
+        assert all(abs(shrunk[k]) <= abs(previous[k]) for k in raw)
+        previous = shrunk
