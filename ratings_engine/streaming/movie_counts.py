@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ratings_engine.functions.scale import is_half_star
-from ratings_engine.streaming import deltas
+from ratings_engine.streaming import deltas, latest_ratings
 from ratings_engine.streaming.changelog import epoch_writer, read_epochs, run
 from ratings_engine.streaming.latest_ratings import rating_stream
 
@@ -55,3 +55,15 @@ def read_movie_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     totals = logged.groupBy("movie_id").agg(F.sum("d_n").alias("n_ratings"), F.sum("d_sum").alias("_sum"))
     return totals.filter(F.col("n_ratings") > 0).select(
         "movie_id", "n_ratings", (F.col("_sum") / F.col("n_ratings")).alias("mean_rating"))
+
+
+def movie_counts_from_latest(spark: SparkSession, latest_out_dir: str) -> DataFrame:
+    """The same totals folded on read from the latest-ratings stream's change log.
+
+    No Python state: the per-key winners are kept by the JVM stateful
+    aggregation of ``latest_ratings``, and the totals are one aggregation of
+    the current ratings when read, rather than maintained per micro-batch.
+    """
+    current = latest_ratings.read_latest(spark, latest_out_dir)
+    return current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
+                                           F.avg("rating").alias("mean_rating"))

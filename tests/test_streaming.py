@@ -109,6 +109,9 @@ def test_movie_count_stream_matches_batch_stats_after_replay(spark, tmp_path):
     want = profile.movie_rating_stats(cleaning.clean_ratings(spark.read.parquet(str(src))))
     assert got == {r.movie_id: (r.n_ratings, r.mean_rating) for r in want.collect()}
     assert got[10] == (2, 2.25)
+    latest_ratings.latest_rating_stream(spark, str(src), str(tmp_path / "latest"), str(tmp_path / "ck2"))
+    folded = movie_counts.movie_counts_from_latest(spark, str(tmp_path / "latest"))
+    assert {r.movie_id: (r.n_ratings, r.mean_rating) for r in folded.collect()} == got
 
 
 def test_catalogue_stream_ignores_files_arriving_out_of_order(spark, tmp_path):
