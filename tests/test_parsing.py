@@ -109,3 +109,18 @@ def test_delimiter_normalising_and_catalogue_files(spark, tmp_path):
     got = [(r.line_no, r.movie_id, r.title, r.genres)
            for r in text_files.read_movies_text(spark, str(tmp_path)).orderBy("line_no").collect()]
     assert got == [(1, 5, "Five: Part", "Two (1990)::Drama"), (2, 6, "Six", "")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_typed_lines_and_rejects_partition_the_input(spark, folder):
+    import os
+    from pathlib import Path
+    lines = spark.read.parquet(str(Path(os.environ["TEST_DATA_DIR"]) / folder / "rating_lines.parquet"))
+    typed = {(r.batch, r.line_no) for r in ingest.ingest_rating_lines(lines).select("batch", "line_no").collect()}
+    bad = {(r.batch, r.line_no) for r in ingest.rating_line_rejects(lines).select("batch", "line_no").collect()}
+    every = {(r.batch, r.line_no) for r in lines.select("batch", "line_no").collect()}
+    assert not typed & bad
+    assert typed | bad == every
+    n_typed = ingest.ingest_rating_lines(lines).count()
+    n_bad = ingest.rating_line_rejects(lines).count()
+    assert n_typed + n_bad == lines.count()
