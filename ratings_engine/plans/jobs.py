@@ -65,7 +65,8 @@ def run_rating_report(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     """From the rating facts: quarantine, usable ratings, split, models, sweeps and leaderboard."""
     facts = spread_for_cpu(read_table(spark, tables_dir, "movie_ratings"))
     write_table(cleaning.invalid_ratings(facts), out_dir, "invalid_ratings")
-    usable = cleaning.clean_ratings(facts)
+    write_table(cleaning.clean_ratings(facts), out_dir, "usable_ratings")
+    usable = spark.read.parquet(f"{out_dir.rstrip('/')}/usable_ratings")
     analysis = RatingAnalysis(usable, read_table(spark, tables_dir, "movies"), HOLDOUT_FRACTION, SEED)
     _write_sets(analysis, out_dir)
     return _write_models(analysis, out_dir)
