@@ -210,5 +210,12 @@ class RatingAnalysis:
     def effect_histogram(self, bins: int = 10) -> DataFrame:
         return distribution.histogram(self.movie_effects, "movie_effect", bins)
 
+    def release(self) -> None:
+        """Drops the tables this analysis cached; written outputs stay readable."""
+        for name in ("movie_sums", "movie_curve", "joint_curve"):
+            cached = self.__dict__.get(name)
+            if cached is not None:
+                cached.unpersist()
+
     def effect_range(self) -> DataFrame:
         return distribution.value_range(self.movie_effects, "movie_effect")

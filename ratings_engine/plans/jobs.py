@@ -58,6 +58,7 @@ def _write_models(analysis: RatingAnalysis, out_dir: str) -> DataFrame:
                                          ("worst_movies_regularized", shrunk.drop("lam"), True)):
             write_table(ranking.rank_items(effects, analysis.movies, 5, ascending), out_dir, name)
     write_table(analysis.model_leaderboard(), out_dir, "leaderboard")
+    analysis.release()
     return spark.read.parquet(f"{out_dir.rstrip('/')}/leaderboard").orderBy("step")
 
 
