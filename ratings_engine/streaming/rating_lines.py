@@ -9,6 +9,7 @@ in exactly one of the two outputs, once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,8 +43,13 @@ def ingest_rating_line_stream(spark: SparkSession, source_dir: str, out_dir: str
     write_rejects = epoch_writer(f"{out_dir}/rejects")
 
     def per_batch(lines: DataFrame, epoch_id: int) -> None:
-        write_ratings(ingest.ingest_rating_lines(lines), epoch_id)
-        write_rejects(ingest.rating_line_rejects(lines), epoch_id)
+        # Both outputs read the same micro-batch; cache it so the files are read once.
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_ratings(ingest.ingest_rating_lines(lines), epoch_id)
+            write_rejects(ingest.rating_line_rejects(lines), epoch_id)
+        finally:
+            lines.unpersist()
 
     stream = line_stream(spark, source_dir, file_glob)
     return run(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
