@@ -23,7 +23,9 @@ def bounded_broadcast(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """``table`` marked for broadcast if it holds at most ``max_rows`` rows.
 
     The table is persisted before counting so the count and the join share
-    one computation.  Above the bound the table is returned as is.
+    one computation; it stays cached until the caller unpersists it (or
+    releases the analysis that built it).  Above the bound the table is
+    returned as is, for a shuffle join.
     """
     table = table.persist(StorageLevel.MEMORY_AND_DISK)
     n = table.count()

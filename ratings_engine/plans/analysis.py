@@ -212,7 +212,7 @@ class RatingAnalysis:
 
     def release(self) -> None:
         """Drops the tables this analysis cached; written outputs stay readable."""
-        for name in ("movie_sums", "movie_curve", "joint_curve"):
+        for name in ("stats", "movie_sums", "movie_curve", "joint_curve"):
             cached = self.__dict__.get(name)
             if cached is not None:
                 cached.unpersist()
