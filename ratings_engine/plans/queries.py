@@ -16,7 +16,7 @@ from ratings_engine.operators import (
 from ratings_engine.operators.metrics import rmse
 from ratings_engine.plans.analysis import RatingAnalysis
 from ratings_engine.session import scratch_path
-from ratings_engine.sources.tables import read_table, spread_for_cpu
+from ratings_engine.sources.tables import read_table, spread_for_cpu, stream_location
 from ratings_engine.streaming import catalogue, latest_ratings, movie_counts
 from ratings_engine.streaming import rating_lines as rating_line_stream
 
@@ -324,27 +324,28 @@ def prepare_rating_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- streams (run until the present input is processed, then read the result) ------------
 def stream_ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-rating-lines")
+    source, glob = stream_location(spark, tables_dir, "rating_lines")
     rating_line_stream.ingest_rating_line_stream(
-        spark, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="rating_lines.parquet")
+        spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob)
     return rating_line_stream.read_ingested(spark, f"{work}/out")
 
 
 def stream_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-latest-ratings")
-    latest_ratings.latest_rating_stream(
-        spark, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="movie_ratings.parquet")
+    source, glob = stream_location(spark, tables_dir, "movie_ratings")
+    latest_ratings.latest_rating_stream(spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob)
     return latest_ratings.read_latest(spark, f"{work}/out")
 
 
 def stream_movie_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-movie-counts")
-    movie_counts.movie_count_stream(
-        spark, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="movie_ratings.parquet")
+    source, glob = stream_location(spark, tables_dir, "movie_ratings")
+    movie_counts.movie_count_stream(spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob)
     return movie_counts.read_movie_counts(spark, f"{work}/out")
 
 
 def stream_upsert_movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-catalogue")
-    catalogue.catalogue_update_stream(
-        spark, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="movie_lines.parquet")
+    source, glob = stream_location(spark, tables_dir, "movie_lines")
+    catalogue.catalogue_update_stream(spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob)
     return catalogue.read_catalogue(spark, read_table(spark, tables_dir, "movies"), f"{work}/out")

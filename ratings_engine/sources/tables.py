@@ -37,3 +37,19 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter from which a stream reads table ``name``.
+
+    A table stored as one Parquet file is streamed from its folder with a
+    name filter; a table stored as a folder of part files is streamed from
+    that folder.  Checked through the Hadoop file system, so any store works.
+    """
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return tables_dir, f"{name}.parquet"
