@@ -11,10 +11,11 @@ whose measured size is small.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratings_engine.storage import write_intermediate
+
 # About 40 MB of per-movie statistics (three 8-byte fields plus row overhead) per executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -22,14 +23,12 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def bounded_broadcast(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``table`` marked for broadcast if it holds at most ``max_rows`` rows.
 
-    The table is persisted before counting so the count and the join share
-    one computation; it stays cached until the caller unpersists it (or
-    releases the analysis that built it).  Above the bound the table is
-    returned as is, for a shuffle join.
+    The table is written to the shared scratch folder before counting, so the
+    count and the join share one computation and a later call never sees rows
+    of an earlier one.  Above the bound it is returned for a shuffle join.
     """
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
-    n = table.count()
-    return F.broadcast(table) if n <= max_rows else table
+    table = write_intermediate(table, "lookup")
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def catalogue_side(movies: DataFrame, columns: list[str]) -> DataFrame:
