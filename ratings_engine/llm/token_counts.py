@@ -44,7 +44,7 @@ def frequent_pre_tokens(docs: DataFrame, text_col: str, size: int, sample_rows:
 
 
 def count_tokens(docs: DataFrame, model: bytes, keep: list[str], text_col: str = "text",
-                 frequent: int = 100_000, sample_rows: int = 5_000) -> DataFrame:
+                 frequent: int = 300_000, sample_rows: int = 20_000) -> DataFrame:
     """``keep`` columns plus ``n_bytes`` (UTF-8) and ``n_tokens`` per row of ``docs``.
 
     Null and empty texts have no bytes and no tokens.  Repeated rows are
