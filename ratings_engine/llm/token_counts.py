@@ -1,7 +1,7 @@
 """Token counts of texts without producing their ids.
 
-Each distinct pre-token (a word with the spaces before it) is counted once and
-joined to the pre-token frequencies of the documents.  Natural text repeats a
+The pre-token frequencies of the documents are brought together by pre-token (a
+word with the spaces before it), so that each distinct one is counted once.  Natural text repeats a
 small set of words, so the most frequent pre-tokens of a bounded sample are
 counted first and looked up where the text is read; the sample only decides
 which words take this shorter way, never a count.  All others are shuffled.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratings_engine.llm.pieces import pre_tokens
-from ratings_engine.storage import write_intermediate
 
 
 def _count_pieces(sp: sentencepiece.SentencePieceProcessor, words: list[str]) -> list[int]:
@@ -56,12 +56,12 @@ def count_tokens(docs: DataFrame, model: bytes, keep: list[str], text_col: str =
     counts = _count_pieces(sentencepiece.SentencePieceProcessor(model_proto=model), words) if words else []
     known = sc.broadcast(dict(zip(words, counts)))
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"),
+    kept = [f"kept_{i}" for i in range(len(keep))]
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), *[docs[c].alias(k) for c, k in zip(keep, kept)],
                        F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
-                       F.col(text_col).alias("text"))
-    schema = T.StructType([rows.schema["row"], T.StructField("kept", rows.schema["kept"].dataType),
-                           T.StructField("n_bytes", T.LongType()), T.StructField("pre_token", T.StringType()),
-                           T.StructField("n", T.LongType())])
+                       docs[text_col].alias("text"))
+    schema = T.StructType([T.StructField(c, rows.schema[c].dataType) for c in ["row", *kept, "n_bytes"]]
+                          + [T.StructField("pre_token", T.StringType()), T.StructField("n", T.LongType())])
 
     def frequencies(batches):
         """Per document one row with the pieces of all looked-up words, and one per other pre-token."""
@@ -80,18 +80,19 @@ def count_tokens(docs: DataFrame, model: bytes, keep: list[str], text_col: str =
                         known_pieces += n * p
                 total.append(known_pieces)
             yield pdf.drop(columns="text").assign(pre_token=None, n=total)
-            yield pd.DataFrame({"row": row, "kept": None, "n_bytes": None, "pre_token": word, "n": times})
+            yield pd.DataFrame({"row": row, "pre_token": word, "n": times}).reindex(columns=schema.names)
 
-    found = write_intermediate(rows.mapInPandas(frequencies, schema), "pre-token-frequencies")
-    rare = found.where("pre_token IS NOT NULL").select("row", "pre_token", "n")
-
-    def pieces_of(batches):
+    def weigh(batches):
+        """Turns frequencies into pieces; equal pre-tokens come one after another and are counted once."""
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         for pdf in batches:
-            yield pdf.assign(pieces=_count_pieces(sp, pdf["pre_token"].tolist()))
-
-    pieces = rare.select("pre_token").distinct().mapInPandas(pieces_of, "pre_token string, pieces long")
-    # Both sides hold exactly the pre-tokens of the other, so nothing is lost in the inner join.
-    looked_up = rare.join(pieces, "pre_token").groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("more"))
-    return (found.where("pre_token IS NULL").join(looked_up, "row", "left")
-            .select("kept.*", "n_bytes", (F.col("n") + F.coalesce("more", F.lit(0))).alias("n_tokens")))
+            place, words = pd.factorize(pdf["pre_token"])  # -1: no pre-token, n is in pieces already
+            pieces = np.array([*_count_pieces(sp, list(words)), 1]) if len(words) else np.ones(1, int)
+            yield pdf.drop(columns="pre_token").assign(n=pdf["n"] * pieces[place])
+
+    dealt = (rows.mapInPandas(frequencies, schema)
+             .repartition(F.coalesce("pre_token", F.col("row").cast("string"))).sortWithinPartitions("pre_token"))
+    return (dealt.mapInPandas(weigh, T.StructType([f for f in schema if f.name != "pre_token"]))
+            .groupBy("row").agg(*[F.any_value(k, F.lit(True)).alias(k) for k in kept],
+                                F.max("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens"))
+            .select(*[F.col(k).alias(c) for c, k in zip(keep, kept)], "n_bytes", "n_tokens"))
