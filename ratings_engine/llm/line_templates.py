@@ -33,7 +33,9 @@ def line_leaves(docs: DataFrame, text_col: str, depth: int, min_tokens: int) ->
     """Every line of ``min_tokens`` or more: text key, family, line_no, tokens and leaf of the tree."""
     text = whole_text(text_col)
     family = F.array_min(F.transform(F.split(text, " "), lambda w: F.xxhash64(w)))
-    lines = _with_text_key(docs, text_col, family.alias("family"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    # The keys are computed before the lines are split up, once per text instead of once per line.
+    lines = (_with_text_key(docs, text_col, family.alias("family"), F.split(text, "\n").alias("lines"))
+             .select(*_TEXT_KEY, "family", F.posexplode("lines").alias("line_no", "line")))
     tokens = lines.select(*_TEXT_KEY, "family", "line_no", F.split(F.trim("line"), r"\s+").alias("tokens")) \
         .where(F.size("tokens") >= min_tokens)
     lead = F.transform(F.slice("tokens", 1, depth), lambda t: F.when(F.regexp_like(t, F.lit("[0-9]")), VARIABLE).otherwise(t))
