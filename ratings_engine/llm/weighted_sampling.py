@@ -39,15 +39,18 @@ def _packed_sample(term: Column, weight: Column) -> Column:
     return F.shiftleft(((size + 4096.0) * float(1 << 33)).cast("long"), 16).bitwiseOR(identity)
 
 
-def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
+def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", dealt: bool = False) -> DataFrame:
     """``keys`` plus ``fingerprint``: four hex digits per bin, dots for a bin without terms.
 
+    Texts are shuffled once, by the first key, and all later steps work within
+    the partitions; pass ``dealt`` if they come from a join on that key already.
+
     ``keys`` must identify the rows and be non-null; rows that share a key are
     taken as one text.  Equal texts get equal fingerprints.  Texts without
     words (null, empty, blank) have only empty bins.
     """
-    # Dealt out by the keys once, all later steps work within the partitions.
-    rows = texts.select(*keys, whole_text(text_col).alias("text")).repartition(*keys)
+    rows = texts.select(*keys, whole_text(text_col).alias("text"))
+    rows = rows if dealt else rows.repartition(keys[0])
     terms = (rows.select(*keys, F.explode(F.split("text", r"\s+")).alias("word"))
              .select(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("term"))
              .groupBy(*keys, "term").agg(F.count(F.lit(1)).cast("double").alias("weight")))
