@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratings_engine.operators.joins import bounded_broadcast, catalogue_side
+from ratings_engine.storage import write_intermediate
 
 
 def filter_users(ratings: DataFrame, users: DataFrame | Sequence[int],
@@ -118,7 +118,7 @@ def popular_rating_histogram(ratings: DataFrame, movies: DataFrame, min_count: i
     statistics over the popular ratings never move or join rating rows.
     """
     hist = ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
-    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
+    hist = write_intermediate(hist, "rating-histogram")
     counts = hist.groupBy("movie_id").agg(F.sum("n").alias("n_ratings"))
     keep = F.col("n_ratings") >= min_count
     if exact_counts:

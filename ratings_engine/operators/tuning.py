@@ -69,7 +69,10 @@ def sweep_item_lambda(stats: DataFrame, test: DataFrame, mu: float,
 def user_penalty_sums(train: DataFrame, stats: DataFrame, mu: float, lams: Sequence[float],
                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Per user: ``n_u``, ``r_u = sum(r - mu)`` and ``s_k = sum(S_i / (n_i + lam_k))``."""
-    rows = train.join(bounded_broadcast(stats, max_broadcast_rows), "movie_id", "left")
+    # A user's rows are spread out, so sums made before the shuffle would combine little and carry
+    # one number per penalty; the narrow rows are dealt out by user first.
+    rows = (train.join(bounded_broadcast(stats, max_broadcast_rows), "movie_id", "left")
+            .select("user_id", "rating", "residual_sum", "n_ratings").repartition("user_id"))
     aggs = [F.count(F.lit(1)).alias("n_u"), F.sum(F.col("rating") - F.lit(mu)).alias("r_u")]
     for k, lam in enumerate(lams):
         aggs.append(F.sum(F.col("residual_sum") / (F.col("n_ratings") + F.lit(float(lam)))).alias(f"s_{k}"))

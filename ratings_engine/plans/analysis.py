@@ -137,30 +137,34 @@ class RatingAnalysis:
     def regularized_movie_effects(self, lam: float | None = None) -> DataFrame:
         """Shrunk movie effects at ``lam`` (default: the movie sweep's choice), with ``lam``."""
         lam = self.movie_choice[0] if lam is None else lam
-        if lam is None:
-            raise ValueError("the movie sweep produced no usable penalty")
-        return model.item_effects(self.stats, lam).withColumn("lam", F.lit(float(lam)))
+        return self._shrunk_movie_effects(lam).withColumn("lam", F.lit(lam).cast("double"))
+
+    def _shrunk_movie_effects(self, lam: float | None) -> DataFrame:
+        """Movie effects at ``lam``; without a penalty (nothing to test on) every effect is null."""
+        effects = model.item_effects(self.stats, lam or 0.0)
+        return effects if lam is not None else effects.withColumn("movie_effect", F.lit(None).cast("double"))
 
     def regularized_user_effects(self, lam: float | None = None) -> DataFrame:
         """Shrunk user effects at ``lam`` (default: the joint sweep's choice) on shrunk movie effects."""
         lam = self.joint_choice[0] if lam is None else lam
-        if lam is None:
-            raise ValueError("the joint sweep produced no usable penalty")
-        movie_fx = model.item_effects(self.stats, lam)
-        return model.user_effects(self.train, movie_fx, self.mu, lam, self.max_broadcast_rows) \
-            .withColumn("lam", F.lit(float(lam)))
+        return self._shrunk_user_effects(lam).withColumn("lam", F.lit(lam).cast("double"))
+
+    def _shrunk_user_effects(self, lam: float | None) -> DataFrame:
+        """User effects at ``lam``, null like the movie effects without a penalty."""
+        effects = model.user_effects(self.train, model.item_effects(self.stats, lam or 0.0), self.mu, lam or 0.0,
+                                     self.max_broadcast_rows)
+        return effects if lam is not None else effects.withColumn("user_effect", F.lit(None).cast("double"))
 
     def predict_regularized(self) -> DataFrame:
         lam = self.movie_choice[0]
-        fitted = model.BiasModel(self.mu, model.item_effects(self.stats, lam), None, lam,
+        fitted = model.BiasModel(self.mu, self._shrunk_movie_effects(lam), None, lam or 0.0,
                                  self.max_broadcast_rows)
         return fitted.transform(self.test).select("user_id", "movie_id", "rating", "prediction")
 
     def final_model_predictions(self) -> DataFrame:
         lam = self.joint_choice[0]
-        movie_fx = model.item_effects(self.stats, lam)
-        user_fx = model.user_effects(self.train, movie_fx, self.mu, lam, self.max_broadcast_rows)
-        fitted = model.BiasModel(self.mu, movie_fx, user_fx, lam, self.max_broadcast_rows)
+        fitted = model.BiasModel(self.mu, self._shrunk_movie_effects(lam), self._shrunk_user_effects(lam),
+                                 lam or 0.0, self.max_broadcast_rows)
         return fitted.transform(self.test).select(
             "user_id", "movie_id", "rating", "movie_effect", "user_effect", "prediction")
 
@@ -171,7 +175,7 @@ class RatingAnalysis:
         return self.stats.select(
             "movie_id",
             (F.col("residual_sum") / n).alias("original"),
-            (F.col("residual_sum") / (n + F.lit(float(lam)))).alias("regularized"),
+            (F.col("residual_sum") / (n + F.lit(lam).cast("double"))).alias("regularized"),
             "n_ratings", F.sqrt(n.cast("double")).alias("size"))
 
     # -- reports -------------------------------------------------------------------
