@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratings_engine.llm.tables import whole_text
+from ratings_engine.llm.tables import text_family, whole_text
 from ratings_engine.operators.joins import bounded_broadcast
 from ratings_engine.storage import write_intermediate
 
@@ -32,9 +32,8 @@ def _with_text_key(docs: DataFrame, text_col: str, *more: Column) -> DataFrame:
 def line_leaves(docs: DataFrame, text_col: str, depth: int, min_tokens: int) -> DataFrame:
     """Every line of ``min_tokens`` or more: text key, family, line_no, tokens and leaf of the tree."""
     text = whole_text(text_col)
-    family = F.array_min(F.transform(F.split(text, " "), lambda w: F.xxhash64(w)))
     # The keys are computed before the lines are split up, once per text instead of once per line.
-    lines = (_with_text_key(docs, text_col, family.alias("family"), F.split(text, "\n").alias("lines"))
+    lines = (_with_text_key(docs, text_col, text_family(text).alias("family"), F.split(text, "\n").alias("lines"))
              .select(*_TEXT_KEY, "family", F.posexplode("lines").alias("line_no", "line")))
     tokens = lines.select(*_TEXT_KEY, "family", "line_no", F.split(F.trim("line"), r"\s+").alias("tokens")) \
         .where(F.size("tokens") >= min_tokens)

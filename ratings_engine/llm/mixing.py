@@ -12,12 +12,13 @@ state is kept between steps.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratings_engine.llm.tables import whole_text
+from ratings_engine.llm.tables import text_family, whole_text
 from ratings_engine.storage import write_intermediate
 
 BUCKETS = 1 << 16
@@ -33,7 +34,10 @@ def _bucket(word: str) -> Column:
 
 @dataclass(frozen=True)
 class DomainModel:
-    """``weights``: per word bucket one log-probability column a domain; ``priors`` in the same order."""
+    """``weights``: per word bucket the log-odds of the word in each domain.
+
+    ``priors``: log-probability of each domain and of a text without telling words in it.
+    """
 
     domains: list[str]
     weights: DataFrame
@@ -41,7 +45,7 @@ class DomainModel:
 
 
 def fit_domains(labelled: DataFrame, domains: list[str], sample_texts: int = 4_000,
-                smoothing: float = 5.0) -> DomainModel:
+                smoothing: float = 5.0, min_weight: float = 1.0) -> DomainModel:
     """Learns from about ``sample_texts`` labelled texts (``text``, ``domain``) for each domain at most.
 
     The sample is drawn by a hash of the text.  Domains without any text keep a
@@ -51,7 +55,10 @@ def fit_domains(labelled: DataFrame, domains: list[str], sample_texts: int = 4_0
     sizes = {r.domain: r["count"] for r in known.groupBy("domain").count().collect()}
     share = F.coalesce(*[F.when(F.col("domain") == d, F.lit(min(1.0, sample_texts / sizes[d]))) for d in sizes],
                        F.lit(1.0))
-    sample = known.where(F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5 <= share)
+    # Copies would make the words of one text look typical of its domain, so each family counts once.
+    sample = write_intermediate(known.where(F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5 <= share)
+                                .withColumn("family", text_family(F.col("text")))
+                                .dropDuplicates(["domain", "family"]).drop("family"), "labelled-texts")
     used = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
     words = sample.select("domain", F.explode(_distinct_words(F.col("text"))).alias("word"))
     counts = words.groupBy(_bucket("word").alias("bucket")).agg(
@@ -60,18 +67,27 @@ def fit_domains(labelled: DataFrame, domains: list[str], sample_texts: int = 4_0
     # same number is added to both, so that rare words weigh little.
     texts = max(1, sum(used.values()))
     everywhere = sum((F.col(f"c{k}") for k in range(len(domains))), F.lit(0))
-    weights = [F.log((F.col(f"c{k}") + smoothing) / (everywhere * (used.get(d, 0) / texts) + smoothing)).alias(f"w{k}")
-               for k, d in enumerate(domains)]
+    lifts = [F.log((F.col(f"c{k}") + smoothing) / (everywhere * (used.get(d, 0) / texts) + smoothing))
+             for k, d in enumerate(domains)]
+    # Weak words lean with a text's language or topic, all in the same direction, so they are left out.
+    telling = reduce(lambda a, b: a | b, [F.abs(w) >= min_weight for w in lifts])
+    held = [F.least(F.lit(0.95), everywhere / texts * F.exp(w)) for w in lifts]  # share of texts with the word
+    words = write_intermediate(counts.where(telling).select(
+        "bucket", *[F.log(h / (1 - h)).alias(f"w{k}") for k, h in enumerate(held)],
+        *[F.log(1 - h).alias(f"without{k}") for k, h in enumerate(held)]), "domain-words")
+    # A text without telling words speaks against the domains that have them.  Words are missing
+    # together (in a short text, or one in another language), so this counts half.
+    without = words.agg(*[F.coalesce(F.sum(f"without{k}"), F.lit(0.0)) for k in range(len(domains))]).first()
     total = sum(sizes.values()) + len(domains)
-    return DomainModel(domains, write_intermediate(counts.select("bucket", *weights), "domain-words"),
-                       [float(np.log((sizes.get(d, 0) + 1) / total)) for d in domains])
+    return DomainModel(domains, words.select("bucket", *[f"w{k}" for k in range(len(domains))]),
+                       [float(np.log((sizes.get(d, 0) + 1) / total) + 0.5 * x) for d, x in zip(domains, without)])
 
 
 def predict_domains(docs: DataFrame, model: DomainModel, keep: list[str], text_col: str = "text") -> DataFrame:
     """``keep`` columns plus ``n_tokens`` (words) and ``p_<domain>``, which sum to 1.
 
-    One row per row of ``docs``.  Texts without words, null ones included, get
-    the share of each domain among the labelled texts.
+    One row per row of ``docs``.  Texts without words, null ones included, are
+    judged like any text without telling words.
     """
     names = model.domains
     text = whole_text(text_col)
@@ -92,7 +108,7 @@ def predict_domains(docs: DataFrame, model: DomainModel, keep: list[str], text_c
 
 
 def fit_rates(predicted: DataFrame, targets: dict[str, float], total_tokens: float | None = None,
-              tolerance: float = 1e-6, max_steps: int = 60) -> DataFrame:
+              tolerance: float = 1e-3, max_steps: int = 30) -> DataFrame:
     """``predicted`` plus ``rate``, so that expected tokens per domain are ``targets`` x ``total_tokens``.
 
     By default the total is chosen so that the domain with the largest target

@@ -18,6 +18,6 @@ def whole_text(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
-def content_key(text: Column) -> Column:
-    """96 bits that identify a text, so equal texts share a key whatever their ids are."""
-    return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"))
+def text_family(text: Column) -> Column:
+    """The smallest word hash of a text: copies with small edits share it, unrelated texts rarely do."""
+    return F.array_min(F.transform(F.split(text, " "), lambda w: F.xxhash64(w)))

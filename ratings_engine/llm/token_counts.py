@@ -36,7 +36,8 @@ def frequent_pre_tokens(docs: DataFrame, text_col: str, size: int, sample_rows:
             seen = Counter()
             for text in pdf["text"]:
                 seen.update(pre_tokens(text or ""))
-            yield pd.DataFrame({"pre_token": list(seen.keys()), "n": list(seen.values())})
+            if seen:
+                yield pd.DataFrame({"pre_token": list(seen.keys()), "n": list(seen.values())})
 
     counted = texts.mapInPandas(words, "pre_token string, n long").groupBy("pre_token").agg(F.sum("n").alias("n"))
     top = counted.where("n > 1").orderBy(F.desc("n"), "pre_token").limit(size)
@@ -80,7 +81,8 @@ def count_tokens(docs: DataFrame, model: bytes, keep: list[str], text_col: str =
                         known_pieces += n * p
                 total.append(known_pieces)
             yield pdf.drop(columns="text").assign(pre_token=None, n=total)
-            yield pd.DataFrame({"row": row, "pre_token": word, "n": times}).reindex(columns=schema.names)
+            if row:
+                yield pd.DataFrame({"row": row, "pre_token": word, "n": times}).reindex(columns=schema.names)
 
     def weigh(batches):
         """Turns frequencies into pieces; equal pre-tokens come one after another and are counted once."""
