@@ -114,7 +114,8 @@ def test_recurring_lines_go_and_copies_stay(spark, odd):
 
 def test_rates_meet_targets(spark):
     draw = random.Random(5)
-    rows = [(i, " ".join(draw.choices(["good", "fine"] if i % 8 else ["bad", "vile"], k=20) + [str(i)]),
+    rows = [(i, " ".join(draw.choices(["good", "fine"] if i % 8 else ["bad", "vile"], k=5)
+                         + [str(draw.random()) for _ in range(30)]),
              "clean" if i % 8 else "toxic") for i in range(200)]
     docs = spark.createDataFrame([*rows, (999, None, None)], "doc_id long, text string, domain string")
     found = fit_rates(predict_domains(docs, fit_domains(docs, ["clean", "toxic"]), ["doc_id"]), {"clean": 0.95, "toxic": 0.05})
