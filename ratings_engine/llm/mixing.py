@@ -12,29 +12,34 @@ state is kept between steps.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratings_engine.llm.tables import text_family, whole_text
+from ratings_engine.operators.joins import bounded_broadcast
 from ratings_engine.storage import write_intermediate
 
-BUCKETS = 1 << 16
 
+def _tokens(text: Column) -> Column:
+    """Words in lower case, and the marks after a word as tokens of their own."""
+    return F.split(F.lower(text), r"\s+|(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}\s])")
 
-def _distinct_words(text: Column) -> Column:
-    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}*#$%&|!]+"))
 
+def _features(tokens: Column) -> Column:
+    """The distinct tokens, and one more for how varied they are.
 
-def _bucket(word: str) -> Column:
-    return F.pmod(F.hash(word), F.lit(BUCKETS))
+    Natural texts of n tokens have about n^0.9 distinct ones at any length, so the exponent is told.
+    """
+    distinct = F.array_distinct(tokens)
+    varied = F.round(20 * F.log1p(F.size(distinct)) / F.log1p(F.size(tokens))).cast("int")
+    return F.array_append(distinct, F.concat(F.lit("varied "), varied.cast("string")))
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """``weights``: per word bucket the log-odds of the word in each domain.
+    """``weights``: per word the log-odds of the word in each domain.
 
     ``priors``: log-probability of each domain and of a text without telling words in it.
     """
@@ -45,7 +50,8 @@ class DomainModel:
 
 
 def fit_domains(labelled: DataFrame, domains: list[str], sample_texts: int = 4_000,
-                smoothing: float = 5.0, min_weight: float = 1.0) -> DomainModel:
+                smoothing: float = 1.0, min_weight: float = 2.0,
+                min_deviations: float = 5.0) -> DomainModel:
     """Learns from about ``sample_texts`` labelled texts (``text``, ``domain``) for each domain at most.
 
     The sample is drawn by a hash of the text.  Domains without any text keep a
@@ -60,26 +66,30 @@ def fit_domains(labelled: DataFrame, domains: list[str], sample_texts: int = 4_0
                                 .withColumn("family", text_family(F.col("text")))
                                 .dropDuplicates(["domain", "family"]).drop("family"), "labelled-texts")
     used = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
-    words = sample.select("domain", F.explode(_distinct_words(F.col("text"))).alias("word"))
-    counts = words.groupBy(_bucket("word").alias("bucket")).agg(
+    words = sample.select("domain", _tokens(F.col("text")).alias("tokens")).select(
+        "domain", F.explode(_features(F.col("tokens"))).alias("word"))
+    counts = words.groupBy("word").agg(
         *[F.count_if(F.col("domain") == d).alias(f"c{k}") for k, d in enumerate(domains)])
     # Texts of the domain with the word against those expected if the word told nothing; the
     # same number is added to both, so that rare words weigh little.
     texts = max(1, sum(used.values()))
     everywhere = sum((F.col(f"c{k}") for k in range(len(domains))), F.lit(0))
-    lifts = [F.log((F.col(f"c{k}") + smoothing) / (everywhere * (used.get(d, 0) / texts) + smoothing))
-             for k, d in enumerate(domains)]
-    # Weak words lean with a text's language or topic, all in the same direction, so they are left out.
-    telling = reduce(lambda a, b: a | b, [F.abs(w) >= min_weight for w in lifts])
+    expected = [everywhere * (used.get(d, 0) / texts) for d in domains]
+    lifts = [F.log((F.col(f"c{k}") + smoothing) / (e + smoothing)) for k, e in enumerate(expected)]
+    # Weak words lean with a text's language or topic, all in the same direction, and thousands of rare
+    # ones lean by chance, so only words that lean far and for certain are kept.
+    far = F.greatest(F.lit(0.0), *[F.abs(w) for w in lifts]) >= min_weight
+    certain = F.greatest(F.lit(0.0), *[F.abs(F.col(f"c{k}") - e) / F.sqrt(e + 1)
+                                       for k, e in enumerate(expected)]) >= min_deviations
     held = [F.least(F.lit(0.95), everywhere / texts * F.exp(w)) for w in lifts]  # share of texts with the word
-    words = write_intermediate(counts.where(telling).select(
-        "bucket", *[F.log(h / (1 - h)).alias(f"w{k}") for k, h in enumerate(held)],
-        *[F.log(1 - h).alias(f"without{k}") for k, h in enumerate(held)]), "domain-words")
+    words = bounded_broadcast(counts.where(far & certain).select(
+        "word", *[F.log(h / (1 - h)).alias(f"w{k}") for k, h in enumerate(held)],
+        *[F.log(1 - h).alias(f"without{k}") for k, h in enumerate(held)]))
     # A text without telling words speaks against the domains that have them.  Words are missing
     # together (in a short text, or one in another language), so this counts half.
     without = words.agg(*[F.coalesce(F.sum(f"without{k}"), F.lit(0.0)) for k in range(len(domains))]).first()
     total = sum(sizes.values()) + len(domains)
-    return DomainModel(domains, words.select("bucket", *[f"w{k}" for k in range(len(domains))]),
+    return DomainModel(domains, words.select("word", *[f"w{k}" for k in range(len(domains))]),
                        [float(np.log((sizes.get(d, 0) + 1) / total) + 0.5 * x) for d, x in zip(domains, without)])
 
 
@@ -93,11 +103,11 @@ def predict_domains(docs: DataFrame, model: DomainModel, keep: list[str], text_c
     text = whole_text(text_col)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"),
                        F.size(F.filter(F.split(text, r"\s+"), lambda w: w != "")).cast("long").alias("n_tokens"),
-                       _distinct_words(text).alias("words"))
-    # At most BUCKETS rows, so the table can be broadcast.  All words of a row are in one
-    # task, so they are summed there and one row each is shuffled.
+                       _tokens(text).alias("tokens")).withColumn("words", _features(F.col("tokens")))
+    # The few telling words are broadcast.  All words of a row are in one task, so they are
+    # summed there and one row each is shuffled.
     scored = (rows.select("row", "kept", "n_tokens", F.explode("words").alias("word"))
-              .withColumn("bucket", _bucket("word")).join(F.broadcast(model.weights), "bucket", "left")
+              .join(model.weights, "word", "left")
               .groupBy("row").agg(F.any_value("kept").alias("kept"), F.any_value("n_tokens").alias("n_tokens"),
                                   *[F.coalesce(F.sum(f"w{k}"), F.lit(0.0)).alias(f"s{k}") for k in range(len(names))]))
     scores = [F.col(f"s{k}") + prior for k, prior in enumerate(model.priors)]

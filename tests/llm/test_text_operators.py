@@ -69,7 +69,8 @@ def test_secrets_and_ledger(spark):
     assert got == {0: "", 1: "assign:2:43,hex:11:43", 2: "assign:9:29", 3: "assign:2:43,hex:11:43"}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("partners", [1, 3])
+def test_near_duplicates_equal_brute_force(spark, partners):
     draw = random.Random(2)
     base = [[draw.choice("abcdefghij") + str(draw.randrange(500)) for _ in range(150)] for _ in range(8)]
     texts = [*ODD]
@@ -86,7 +87,7 @@ def test_near_duplicates_equal_brute_force(spark):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
                 old, new = sorted((component[i], component[j]), reverse=True)
                 component = [new if c == old else c for c in component]
-    got = {r.id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, block=16).collect()}
+    got = {r.id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, block=16, partners=partners).collect()}
     assert got == {i: (len(s), component[i], component[i] == i) for i, s in enumerate(sets)}
 
 
@@ -123,6 +124,19 @@ def test_rates_meet_targets(spark):
     assert abs(row[0] - 0.05) < 0.01 and row[1] >= 0 and row[2] == 201
 
 
+def test_clean_texts_of_any_length_are_known(spark):
+    draw = random.Random(7)
+    rows = []
+    for i in range(400):
+        words = [f"w{int(draw.random() ** 3 * 20_000)}" for _ in range(draw.choice([3, 30, 300, 3000]))]
+        if i % 5 == 0:
+            words[draw.randrange(len(words))] = draw.choice(["bad", "vile"])
+        rows.append((i, " ".join(words), "clean" if i % 5 else "toxic"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    found = predict_domains(docs, fit_domains(docs, ["clean", "toxic"]), ["domain"])
+    assert found.where("(domain = 'clean') <> (p_clean > 0.5)").count() == 0
+
+
 def test_licences_inherit_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("LICENSE", "Released under the MIT License."), ("a/COPYING", "Licensed under the Apache License, Version 2.0."),
