@@ -9,8 +9,9 @@ of the others decide.
 
 Groups of copies may be large, so no step lists all their pairs.  Equal sets are
 one class.  In every band, classes are first compared with one hub; what is
-still apart afterwards is compared in blocks by sketches, which yield only the
-best partners outside a class's own component.
+still apart afterwards is compared in blocks by sketches, which yield the
+best partners outside a class's own component first, and the others only if none
+of those is linked.
 """
 
 from __future__ import annotations
@@ -130,8 +131,13 @@ def _hub_pairs(shared: DataFrame, threshold: float) -> DataFrame:
             .select(F.col("hub").alias("a"), F.col("id").alias("b")))
 
 
-def _block_pairs(shared: DataFrame, labels: DataFrame, threshold: float, block: int, partners: int) -> DataFrame:
-    """For classes outside the largest component of their band: the best partners in other components."""
+def _block_pairs(shared: DataFrame, labels: DataFrame, threshold: float, block: int,
+                 skip: int, partners: int) -> DataFrame:
+    """For classes outside the largest component of their band: partners in other components.
+
+    Of the partners that may be linked by their sketches, ranked within a block, those after the
+    first ``skip`` up to the first ``partners`` are listed.  ``rest`` tells whether others follow.
+    """
     group = ["band", "key"]
     rows = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = rows.groupBy(*group, "component").agg(F.count(F.lit(1)).alias("members"))
@@ -160,12 +166,12 @@ def _block_pairs(shared: DataFrame, labels: DataFrame, threshold: float, block:
                     fits = _may_link(estimate, ((r[k] != _EMPTY) | (s != _EMPTY)).sum(-1), threshold)
                     fits &= (d != c[k]) & (np.minimum(n[k], m) >= threshold * np.maximum(n[k], m))
                     found = np.flatnonzero(fits)
-                    for f in found[np.argsort(-estimate[found], kind="stable")][:partners]:
-                        out.append((min(i[k], j[f]), max(i[k], j[f])))
-            yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+                    for f in found[np.argsort(-estimate[found], kind="stable")][skip:partners]:
+                        out.append((min(i[k], j[f]), max(i[k], j[f]), len(found) > partners))
+            yield pd.DataFrame(out, columns=["a", "b", "rest"]).astype({"a": "int64", "b": "int64", "rest": bool})
 
     return (asking.join(everyone, [*group, "block"]).select("asking", "members")
-            .mapInPandas(best, "a long, b long").distinct())
+            .mapInPandas(best, "a long, b long, rest boolean").groupBy("a", "b").agg(F.max("rest").alias("rest")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -209,13 +215,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     threshold = percent / 100
     links = write_intermediate(_confirmed(_hub_pairs(shared, threshold), sets, percent), "confirmed-links")
+    skip, upto = 0, partners
     while True:
         labels = connected_components(links)
-        more = write_intermediate(
-            _confirmed(_block_pairs(shared, labels, threshold, block, partners), sets, percent), "confirmed-links")
-        if not more.count():
+        while True:
+            tried = write_intermediate(_block_pairs(shared, labels, threshold, block, skip, upto), "block-pairs")
+            more = write_intermediate(_confirmed(tried, sets, percent), "confirmed-links")
+            if more.count() or tried.where("rest").isEmpty():
+                break
+            skip, upto = upto, 8 * upto  # none of the best partners is linked, so the next ones are tried
+        if more.isEmpty():
             break
-        links = links.union(more)
+        links, skip = links.union(more), 0
 
     of_class = (classes.join(labels, "id", "left")
                 .select(*set_key, F.coalesce("component", "id").alias("component_id")))
