@@ -24,7 +24,7 @@ from ratings_engine.storage import write_intermediate
 
 def _tokens(text: Column) -> Column:
     """Words in lower case, and the marks after a word as tokens of their own."""
-    return F.split(F.lower(text), r"\s+|(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}\s])")
+    return F.array_remove(F.split(F.lower(text), r"\s+|(?=\p{Punct})(?<![\p{Punct}\s])"), "")
 
 
 def _features(tokens: Column) -> Column:
@@ -33,7 +33,8 @@ def _features(tokens: Column) -> Column:
     Natural texts of n tokens have about n^0.9 distinct ones at any length, so the exponent is told.
     """
     distinct = F.array_distinct(tokens)
-    varied = F.round(20 * F.log1p(F.size(distinct)) / F.log1p(F.size(tokens))).cast("int")
+    varied = F.round(20 * F.log1p(F.greatest(F.size(distinct), F.lit(1)))
+                     / F.log1p(F.greatest(F.size(tokens), F.lit(1)))).cast("int")
     return F.array_append(distinct, F.concat(F.lit("varied "), varied.cast("string")))
 
 
@@ -94,22 +95,21 @@ def fit_domains(labelled: DataFrame, domains: list[str], sample_texts: int = 4_0
 
 
 def predict_domains(docs: DataFrame, model: DomainModel, keep: list[str], text_col: str = "text") -> DataFrame:
-    """``keep`` columns plus ``n_tokens`` (words) and ``p_<domain>``, which sum to 1.
+    """``keep`` columns plus ``n_tokens`` (words and marks) and ``p_<domain>``, which sum to 1.
 
     One row per row of ``docs``.  Texts without words, null ones included, are
-    judged like any text without telling words.
+    judged like any text without telling words.  ``keep`` columns can't be maps.
     """
     names = model.domains
-    text = whole_text(text_col)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"),
-                       F.size(F.filter(F.split(text, r"\s+"), lambda w: w != "")).cast("long").alias("n_tokens"),
-                       _tokens(text).alias("tokens")).withColumn("words", _features(F.col("tokens")))
+                       _tokens(whole_text(text_col)).alias("tokens"))
     # The few telling words are broadcast.  All words of a row are in one task, so they are
     # summed there and one row each is shuffled.
-    scored = (rows.select("row", "kept", "n_tokens", F.explode("words").alias("word"))
+    scored = (rows.select("row", "kept", F.size("tokens").cast("long").alias("n_tokens"),
+                          F.explode(_features(F.col("tokens"))).alias("word"))
               .join(model.weights, "word", "left")
-              .groupBy("row").agg(F.any_value("kept").alias("kept"), F.any_value("n_tokens").alias("n_tokens"),
-                                  *[F.coalesce(F.sum(f"w{k}"), F.lit(0.0)).alias(f"s{k}") for k in range(len(names))]))
+              .groupBy("row", "kept", "n_tokens")
+              .agg(*[F.coalesce(F.sum(f"w{k}"), F.lit(0.0)).alias(f"s{k}") for k in range(len(names))]))
     scores = [F.col(f"s{k}") + prior for k, prior in enumerate(model.priors)]
     top = F.greatest(*scores) if len(scores) > 1 else scores[0]
     odds = scored.select("kept", "n_tokens", *[F.exp(s - top).alias(f"o{k}") for k, s in enumerate(scores)])
