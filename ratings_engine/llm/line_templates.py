@@ -7,8 +7,7 @@ constants are the line's template.  Templates that recur across unrelated
 documents are boilerplate, and their lines are dropped.
 
 Copies of one document share all their lines without these being boilerplate.
-So recurrence is counted in families: texts that share their smallest word
-hash, which copies with small edits do and unrelated texts rarely do.
+So recurrence is counted in families of near copies, each of which counts once.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratings_engine.llm.tables import text_family, whole_text
+from ratings_engine.llm.copies import text_families
+from ratings_engine.llm.tables import whole_text
 from ratings_engine.operators.joins import bounded_broadcast
 from ratings_engine.storage import write_intermediate
 
@@ -30,26 +30,26 @@ def _with_text_key(docs: DataFrame, text_col: str, *more: Column) -> DataFrame:
 
 
 def line_leaves(docs: DataFrame, text_col: str, depth: int, min_tokens: int) -> DataFrame:
-    """Every line of ``min_tokens`` or more: text key, family, line_no, tokens and leaf of the tree."""
-    text = whole_text(text_col)
+    """Every line of ``min_tokens`` or more: text key, line_no, tokens and leaf of the tree."""
     # The keys are computed before the lines are split up, once per text instead of once per line.
-    lines = (_with_text_key(docs, text_col, text_family(text).alias("family"), F.split(text, "\n").alias("lines"))
-             .select(*_TEXT_KEY, "family", F.posexplode("lines").alias("line_no", "line")))
-    tokens = lines.select(*_TEXT_KEY, "family", "line_no", F.split(F.trim("line"), r"\s+").alias("tokens")) \
+    lines = (_with_text_key(docs, text_col, F.split(whole_text(text_col), "\n").alias("lines"))
+             .select(*_TEXT_KEY, F.posexplode("lines").alias("line_no", "line")))
+    tokens = lines.select(*_TEXT_KEY, "line_no", F.split(F.trim("line"), r"\s+").alias("tokens")) \
         .where(F.size("tokens") >= min_tokens)
     lead = F.transform(F.slice("tokens", 1, depth), lambda t: F.when(F.regexp_like(t, F.lit("[0-9]")), VARIABLE).otherwise(t))
     return tokens.withColumn("leaf", F.xxhash64(F.size("tokens"), lead))
 
 
 def recurring_lines(docs: DataFrame, text_col: str = "text", depth: int = 3, min_tokens: int = 4,
-                    min_families: int = 5, min_constant: float = 0.7, min_spread: float = 0.3) -> DataFrame:
+                    min_families: int = 5, min_constant: float = 0.7) -> DataFrame:
     """Text key and ``line_nos`` of the lines whose template recurs across documents.
 
-    A template recurs if at least ``min_constant`` of its tokens are constant,
-    lines in ``min_families`` families have it, and these are at least
-    ``min_spread`` of the distinct texts with it.
+    A template recurs if at least ``min_constant`` of its tokens are constant
+    and lines in ``min_families`` families have it.
     """
-    lines = line_leaves(docs, text_col, depth, min_tokens)
+    lines = (line_leaves(docs, text_col, depth, min_tokens)
+             .join(bounded_broadcast(text_families(docs, text_col)), "text_a", "left")
+             .withColumn("family", F.coalesce("family", "text_a")))
     busy = (lines.select("leaf", "family").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= min_families).select("leaf"))
     # Most leaves hold one line, so few lines go on from here.
@@ -65,10 +65,9 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", depth: int = 3, min
                       F.avg(F.when(F.col("constant"), 1.0).otherwise(0.0)).alias("share"))
                  .where(F.col("share") >= min_constant))
     templates = write_intermediate(templates.drop("share"), "line-templates")
-    recurring = (templates.select("leaf", "template", "family", *_TEXT_KEY).distinct()
-                 .groupBy("leaf", "template", "family").agg(F.count(F.lit(1)).alias("texts"))
-                 .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("families"), F.sum("texts").alias("texts"))
-                 .where((F.col("families") >= min_families) & (F.col("families") >= min_spread * F.col("texts"))))
+    recurring = (templates.select("leaf", "template", "family").distinct()
+                 .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("families"))
+                 .where(F.col("families") >= min_families))
     return (templates.join(recurring.select("leaf", "template"), ["leaf", "template"], "left_semi")
             .groupBy(*_TEXT_KEY).agg(F.collect_set("line_no").alias("line_nos")))
 

@@ -112,6 +112,17 @@ def test_recurring_lines_go_and_copies_stay(spark, odd):
     assert sorted(drop_recurring_lines(odd).collect(), key=lambda r: r.doc_id) == sorted(odd.collect(), key=lambda r: r.doc_id)
 
 
+def test_frequent_lines_go_from_texts_with_common_words(spark):
+    draw = random.Random(8)
+    line = lambda: " ".join(draw.choices([f"w{i}" for i in range(40)], k=60))
+    texts = [f"{line()}\nSubscribe to our weekly letter\n{line()}" for _ in range(80)]
+    copy = [line() for _ in range(4)]  # its copies differ in one word each
+    texts += ["\n".join([*copy[:3], f"{copy[3]} {i}"]) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {i: t.replace("Subscribe to our weekly letter\n", "") for i, t in enumerate(texts)}
+
+
 def test_rates_meet_targets(spark):
     draw = random.Random(5)
     rows = [(i, " ".join(draw.choices(["good", "fine"] if i % 8 else ["bad", "vile"], k=5)
