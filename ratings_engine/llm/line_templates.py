@@ -29,13 +29,13 @@ def _with_text_key(docs: DataFrame, text_col: str, *more: Column) -> DataFrame:
     return docs.select(F.xxhash64(text).alias("text_a"), F.hash(text).alias("text_b"), *more)
 
 
-def line_leaves(docs: DataFrame, text_col: str, depth: int, min_tokens: int) -> DataFrame:
-    """Every line of ``min_tokens`` or more: text key, line_no, tokens and leaf of the tree."""
+def line_leaves(docs: DataFrame, text_col: str, depth: int) -> DataFrame:
+    """Every line that is not blank: text key, line_no, tokens and leaf of the tree."""
     # The keys are computed before the lines are split up, once per text instead of once per line.
     lines = (_with_text_key(docs, text_col, F.split(whole_text(text_col), "\n").alias("lines"))
              .select(*_TEXT_KEY, F.posexplode("lines").alias("line_no", "line")))
-    tokens = lines.select(*_TEXT_KEY, "line_no", F.split(F.trim("line"), r"\s+").alias("tokens")) \
-        .where(F.size("tokens") >= min_tokens)
+    tokens = lines.select(*_TEXT_KEY, "line_no", F.array_remove(F.split("line", r"\s+"), "").alias("tokens")) \
+        .where(F.size("tokens") > 0)
     lead = F.transform(F.slice("tokens", 1, depth), lambda t: F.when(F.regexp_like(t, F.lit("[0-9]")), VARIABLE).otherwise(t))
     return tokens.withColumn("leaf", F.xxhash64(F.size("tokens"), lead))
 
@@ -45,9 +45,10 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", depth: int = 3, min
     """Text key and ``line_nos`` of the lines whose template recurs across documents.
 
     A template recurs if at least ``min_constant`` of its tokens are constant
-    and lines in ``min_families`` families have it.
+    and lines in ``min_families`` families have it.  In lines of fewer than
+    ``min_tokens``, which tell little, all tokens must be constant.
     """
-    lines = (line_leaves(docs, text_col, depth, min_tokens)
+    lines = (line_leaves(docs, text_col, depth)
              .join(bounded_broadcast(text_families(docs, text_col)), "text_a", "left")
              .withColumn("family", F.coalesce("family", "text_a")))
     busy = (lines.select("leaf", "family").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
@@ -62,9 +63,10 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", depth: int = 3, min
                  .groupBy(*_TEXT_KEY, "family", "line_no", "leaf")
                  .agg(F.bit_xor(F.when(F.col("constant"), F.xxhash64("pos", "token")).otherwise(F.lit(0).cast("long")))
                       .alias("template"),
-                      F.avg(F.when(F.col("constant"), 1.0).otherwise(0.0)).alias("share"))
-                 .where(F.col("share") >= min_constant))
-    templates = write_intermediate(templates.drop("share"), "line-templates")
+                      F.count(F.lit(1)).alias("tokens"), F.count("constant").alias("constants"))
+                 .where(F.col("constants") >= F.when(F.col("tokens") < min_tokens, F.col("tokens"))
+                        .otherwise(min_constant * F.col("tokens"))))
+    templates = write_intermediate(templates.drop("tokens", "constants"), "line-templates")
     recurring = (templates.select("leaf", "template", "family").distinct()
                  .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("families"))
                  .where(F.col("families") >= min_families))

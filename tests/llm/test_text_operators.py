@@ -123,6 +123,15 @@ def test_frequent_lines_go_from_texts_with_common_words(spark):
     assert got == {i: t.replace("Subscribe to our weekly letter\n", "") for i, t in enumerate(texts)}
 
 
+def test_short_lines_go_only_if_all_of_them_recurs(spark):
+    draw = random.Random(9)
+    line = lambda: " ".join(str(draw.random()) for _ in range(9))
+    texts = [f"{line()}\nRead more\n\nOur guest x{i}\nTop\n{line()}" for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {i: t.replace("Read more\n", "").replace("Top\n", "") for i, t in enumerate(texts)}
+
+
 def test_rates_meet_targets(spark):
     draw = random.Random(5)
     rows = [(i, " ".join(draw.choices(["good", "fine"] if i % 8 else ["bad", "vile"], k=5)
