@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratings_engine.llm.tables import text_family, whole_text
+from ratings_engine.llm.copies import text_families
+from ratings_engine.llm.tables import whole_text
 from ratings_engine.operators.joins import bounded_broadcast
 from ratings_engine.storage import write_intermediate
 
@@ -62,10 +63,13 @@ def fit_domains(labelled: DataFrame, domains: list[str], sample_texts: int = 4_0
     sizes = {r.domain: r["count"] for r in known.groupBy("domain").count().collect()}
     share = F.coalesce(*[F.when(F.col("domain") == d, F.lit(min(1.0, sample_texts / sizes[d]))) for d in sizes],
                        F.lit(1.0))
+    drawn = write_intermediate(known.withColumn("text_a", F.xxhash64("text"))
+                               .where(F.col("text_a") / F.lit(2.0 ** 64) + 0.5 <= share)
+                               .dropDuplicates(["domain", "text_a"]), "drawn-texts")
     # Copies would make the words of one text look typical of its domain, so each family counts once.
-    sample = write_intermediate(known.where(F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5 <= share)
-                                .withColumn("family", text_family(F.col("text")))
-                                .dropDuplicates(["domain", "family"]).drop("family"), "labelled-texts")
+    sample = write_intermediate(drawn.join(text_families(drawn), "text_a", "left")
+                                .withColumn("family", F.coalesce("family", "text_a"))
+                                .dropDuplicates(["domain", "family"]).select("domain", "text"), "labelled-texts")
     used = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
     words = sample.select("domain", _tokens(F.col("text")).alias("tokens")).select(
         "domain", F.explode(_features(F.col("tokens"))).alias("word"))

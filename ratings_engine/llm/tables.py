@@ -16,8 +16,3 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -
 def whole_text(text: str | Column) -> Column:
     """The text itself; a missing text counts as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-
-
-def text_family(text: Column) -> Column:
-    """The smallest word hash of a text: copies with small edits share it, unrelated texts rarely do."""
-    return F.array_min(F.transform(F.split(text, " "), lambda w: F.xxhash64(w)))

@@ -156,6 +156,17 @@ def test_clean_texts_of_any_length_are_known(spark):
     assert found.where("(domain = 'clean') <> (p_clean > 0.5)").count() == 0
 
 
+def test_domains_are_learned_from_texts_with_common_words(spark):
+    draw = random.Random(10)
+    rows = []
+    for i in range(400):
+        words = draw.choices([f"w{k}" for k in range(40)], k=60)
+        rows.append((i, " ".join(words if i % 10 else [*words, "vile"]), "clean" if i % 10 else "toxic"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    found = predict_domains(docs, fit_domains(docs, ["clean", "toxic"]), ["domain"])
+    assert found.where("(domain = 'clean') <> (p_clean > 0.5)").count() == 0
+
+
 def test_licences_inherit_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("LICENSE", "Released under the MIT License."), ("a/COPYING", "Licensed under the Apache License, Version 2.0."),
