@@ -6,7 +6,7 @@ nearer to each other than their worst neighbour so far learn of one another.
 A search starts at a few entry vectors, and at the query itself if it is in the
 graph, and keeps following the neighbours of its best vectors.
 
-Both work on vectors rounded to 8 bits, a quarter of the size to shuffle.  The
+Both work on vectors rounded to 8 bits, each on its own scale, a quarter of the size to shuffle.  The
 best of a search are scored again on the original vectors in double precision.
 Equal vectors are one node of the graph.
 """
@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from ratings_engine.operators.joins import bounded_broadcast
 from ratings_engine.storage import write_intermediate
 
-_PAIR = "id long, other long, score long"
+_PAIR = "id long, other long, score double"
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -42,19 +42,24 @@ def inner_product(a: str, b: str) -> Column:
 
 
 def _rounded(vectors: DataFrame) -> DataFrame:
-    """id and code: the vector as signed bytes on one common scale."""
-    largest = vectors.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
-
+    """id and code: the vector's scale (a double), then its components as signed bytes on that scale."""
     def run(batches):
         for pdf in batches:
-            codes = [np.rint(v * (127.0 / largest)).astype(np.int8).tobytes() for v in pdf["vector"]]
+            codes = []
+            for v in pdf["vector"]:
+                largest = np.abs(v).max()
+                codes.append(np.float64(largest / 127).tobytes() + np.rint(v / largest * 127).astype(np.int8).tobytes())
             yield pd.DataFrame({"id": pdf["id"], "code": codes})
 
     return vectors.mapInPandas(run, "id long, code binary")
 
 
 def _matrix(codes) -> np.ndarray:
-    return np.stack([np.frombuffer(c, np.int8) for c in codes]).astype(np.float64)
+    return np.stack([np.frombuffer(c, np.int8, offset=8) for c in codes]).astype(np.float64)
+
+
+def _scales(codes) -> np.ndarray:
+    return np.array([np.frombuffer(c, np.float64, 1)[0] for c in codes])
 
 
 def _place(*columns) -> Column:
@@ -75,11 +80,12 @@ def _introduce(groups: DataFrame) -> DataFrame:
             out = []
             for members in pdf["members"]:
                 ids = np.array([m["id"] for m in members])
-                vectors = _matrix([m["code"] for m in members])
-                scores = vectors @ vectors.T
+                vectors, scales = (f([m["code"] for m in members]) for f in (_matrix, _scales))
+                # Products of the bytes are exact, so a pair has the same score in every row.
+                scores = (vectors @ vectors.T) * np.outer(scales, scales)
                 worst = np.array([m["worst"] for m in members])
                 i, j = np.nonzero((scores > worst[:, None]) & (ids[:, None] != ids))
-                out.append(pd.DataFrame({"id": ids[i], "other": ids[j], "score": scores[i, j].astype(np.int64)}))
+                out.append(pd.DataFrame({"id": ids[i], "other": ids[j], "score": scores[i, j]}))
             yield pd.concat(out)
 
     return groups.mapInPandas(run, _PAIR)
@@ -95,7 +101,7 @@ def neighbour_graph(codes: DataFrame, neighbours: int = 32, sample: int = 16, ro
     ``stop_share`` of the links are new.
     """
     n = codes.count()
-    never = np.iinfo(np.int64).min
+    never = float("-inf")
     # Every vector starts in two small groups at random; their overlaps connect the whole graph.
     size = F.lit(float(max(1, n // (2 * neighbours))))
     start = codes.select("code", "id", F.lit(never).alias("worst"), F.explode(F.array(
@@ -129,7 +135,8 @@ def _visit(frontier: DataFrame, codes: DataFrame) -> DataFrame:
     def run(batches):
         for pdf in batches:
             if len(pdf):
-                scores = np.einsum("ij,ij->i", _matrix(pdf["q"]), _matrix(pdf["code"])).astype(np.int64)
+                scores = np.einsum("ij,ij->i", _matrix(pdf["q"]), _matrix(pdf["code"])) \
+                    * (_scales(pdf["q"]) * _scales(pdf["code"]))
                 yield pd.DataFrame({"id": pdf["id"], "other": pdf["other"], "score": scores})
 
     return frontier.join(codes.select(F.col("id").alias("other"), "code"), "other") \

@@ -188,6 +188,18 @@ def test_neighbour_recall(spark):
     assert len(got) == 300 and hits >= 0.9 * 300
 
 
+def test_neighbours_beside_a_long_vector(spark):
+    vectors = np.random.default_rng(11).normal(size=(1000, 16))
+    vectors[7] *= 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=10).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = sum(r.id in np.argsort(-scores[r.query_id], kind="stable")[:10] for r in got)
+    print("recall", hits / 500)
+    assert len(got) == 500 and hits >= 0.9 * 500
+
+
 def test_fingerprints_follow_weighted_jaccard(spark, odd):
     prints = {r.doc_id: r.fingerprint for r in fingerprints(odd, ["doc_id"]).collect()}
     assert len(prints) == len(ODD) and prints[8] == prints[9] and prints[0] == prints[1]
