@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratings_engine.llm.language_id import fit_profiles, identify_languages
+from ratings_engine.llm.lexical_search import rank_texts
 from ratings_engine.llm.line_templates import drop_recurring_lines
 from ratings_engine.llm.mixing import fit_domains, fit_rates, predict_domains
 from ratings_engine.llm.near_duplicates import near_duplicates
 from ratings_engine.llm.neighbours import nearest_neighbours
+from ratings_engine.llm.packing import pack_pieces, token_pieces
 from ratings_engine.llm.pieces import decode_ids, encode_texts, read_model
 from ratings_engine.llm.secret_scan import (
     BASE_RULES, LEDGER_SCHEMA, findings_by_path, format_spans, scan_new_blobs)
@@ -101,3 +103,16 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     found = nearest_neighbours(read_corpus(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token pieces with their places in training sequences of the context length."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = token_pieces(read_corpus(spark, tables_dir), file.read(), ["doc_id"], capacity=CONTEXT_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=CONTEXT_TOKENS)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    found = rank_texts(read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
