@@ -70,15 +70,15 @@ def value_range(df: DataFrame, value: str = "movie_effect") -> DataFrame:
                   F.count(F.lit(1)).alias("n_movies"))
 
 
-def histogram(df: DataFrame, value: str = "movie_effect", bins: int = 10) -> DataFrame:
-    """Equal-width histogram: ``bin, lo, hi, n_movies`` with empty bins kept.
+def histogram(df: DataFrame, value: str = "movie_effect", bins: int = 10, count: str = "n_movies") -> DataFrame:
+    """Equal-width histogram: ``bin, lo, hi`` and the ``count`` column, with empty bins kept.
 
     ``w = (max - min) / (bins - 1)``; a value ``x`` falls in bin
     ``ceil(x / w - 0.5)``, covering ``((b - 0.5) w, (b + 0.5) w]``.  Constant
     input gives one bin 0 with ``lo = hi`` = that value.
     """
     spark = df.sparkSession
-    schema = "bin bigint, lo double, hi double, n_movies bigint"
+    schema = f"bin bigint, lo double, hi double, {count} bigint"
     if bins < 2:
         raise ValueError("bins must be at least 2")
     stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
@@ -91,10 +91,10 @@ def histogram(df: DataFrame, value: str = "movie_effect", bins: int = 10) -> Dat
     width = (hi - lo) / (bins - 1)
     bin_of = F.ceil(F.col(value) / F.lit(width) - F.lit(0.5)).cast("long")
     counts = df.filter(F.col(value).isNotNull()).groupBy(bin_of.alias("bin")) \
-        .agg(F.count(F.lit(1)).alias("n_movies"))
+        .agg(F.count(F.lit(1)).alias(count))
     ends = counts.agg(F.min("bin").alias("a"), F.max("bin").alias("b")).first()
     every_bin = spark.range(ends["a"], ends["b"] + 1).withColumnRenamed("id", "bin")
     w = F.lit(width)
     return every_bin.join(counts, "bin", "left").select(
         "bin", ((F.col("bin") - F.lit(0.5)) * w).alias("lo"), ((F.col("bin") + F.lit(0.5)) * w).alias("hi"),
-        F.coalesce("n_movies", F.lit(0)).cast("long").alias("n_movies")).orderBy("bin")
+        F.coalesce(count, F.lit(0)).cast("long").alias(count)).orderBy("bin")

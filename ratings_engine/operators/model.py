@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratings_engine.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
@@ -62,6 +62,9 @@ def user_effects(train: DataFrame, movie_effects: DataFrame, mu: float, lam: flo
                        "n_ratings")
 
 
+_SCALARS = "mu double, lam double, has_movies boolean, has_users boolean"
+
+
 @dataclass
 class BiasModel:
     """A fitted model: the intercept and optional movie and user effect tables."""
@@ -91,6 +94,21 @@ class BiasModel:
             user_fx = user_effects(train, movie_fx, mu, lam, max_broadcast_rows)
         return cls(mu, movie_fx, user_fx, lam, max_broadcast_rows)
 
+    def save(self, folder: str, spark: SparkSession) -> None:
+        """Writes the effect tables and then the scalars to a new ``folder``."""
+        for name, effects in (("movie_effects", self.movie_effects), ("user_effects", self.user_effects)):
+            if effects is not None:
+                effects.write.parquet(f"{folder}/{name}")
+        row = (self.mu, self.lam, self.movie_effects is not None, self.user_effects is not None)
+        spark.createDataFrame([row], _SCALARS).coalesce(1).write.parquet(f"{folder}/scalars")
+
+    @classmethod
+    def load(cls, folder: str, spark: SparkSession) -> "BiasModel":
+        """The model that ``save`` wrote to ``folder``; a half-written one fails for lack of scalars."""
+        row = spark.read.schema(_SCALARS).parquet(f"{folder}/scalars").first()
+        return cls(row.mu, spark.read.parquet(f"{folder}/movie_effects") if row.has_movies else None,
+                   spark.read.parquet(f"{folder}/user_effects") if row.has_users else None, row.lam)
+
     def attach_effects(self, rows: DataFrame) -> DataFrame:
         """Looks up ``movie_effect`` and ``user_effect``; missing keys give nulls, no row is lost."""
         out = rows

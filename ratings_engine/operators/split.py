@@ -346,3 +346,12 @@ def split_summary(split: DataFrame) -> DataFrame:
         F.count_if(F.col("is_test")).alias("n_test"),
         F.count_if(~F.col("is_test")).alias("n_train"),
     ).withColumn("n_moved", F.col("n_holdout") - F.col("n_test"))
+
+
+def holdout_coverage(split: DataFrame) -> DataFrame:
+    """Per stratum, what the warm-start repair leaves of the holdout: row counts, and shares before and after."""
+    counts = split.groupBy("stratum").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("is_holdout").alias("n_holdout"),
+                                          F.count_if("is_test").alias("n_test"))
+    return counts.select("stratum", "n_rows", "n_holdout", "n_test", (F.col("n_holdout") - F.col("n_test")).alias("n_moved"),
+                         (F.col("n_holdout") / F.col("n_rows")).alias("holdout_share"),
+                         (F.col("n_test") / F.col("n_rows")).alias("test_share"))

@@ -108,7 +108,12 @@ def best_lambda(curve: DataFrame, rel_tol: float = 1e-12) -> tuple[float | None,
 
     The curve has one row per grid value, so it is read on the driver.
     """
-    points = [(r["lam"], r["rmse"]) for r in curve.collect() if r["rmse"] is not None]
+    return best_lambda_of([(r["lam"], r["rmse"]) for r in curve.collect()], rel_tol)
+
+
+def best_lambda_of(points: Sequence[tuple[float, float | None]], rel_tol: float = 1e-12) -> tuple[float | None, float | None]:
+    """``best_lambda`` of a curve given as ``(lam, rmse)`` pairs."""
+    points = [(lam, value) for lam, value in points if value is not None]
     if not points:
         return None, None
     least = min(v for _, v in points)

@@ -60,23 +60,34 @@ def upsert_ratings(usable: DataFrame, ingested: DataFrame) -> DataFrame:
         .select("user_id", "movie_id", "rating", "rated_at")
 
 
-def upsert_ratings_from_facts(facts: DataFrame, ingested: DataFrame) -> DataFrame:
-    """``upsert_ratings(clean_ratings(facts), ingested)`` in a single aggregation.
-
-    Valid fact rows and ingested lines are pooled and reduced once by
-    (user, movie) with one ordering struct: ``rated_at`` first; on a tie a
-    line beats a fact row; fact rows then order by ``loaded_at`` and lines by
-    batch name and line number; the higher rating last.  The fact table is
-    shuffled once instead of once for cleaning and again for the merge.
+def merge_ratings(kept: DataFrame, ingested: DataFrame) -> DataFrame:
+    """One current rating per (user, movie) from rating rows and ingested lines, with its origin.
+
+    ``kept`` rows have ``loaded_at``, ``batch`` and ``line_no``; the last two are
+    null in rows that came from no file.  The latest ``rated_at`` wins.  On a
+    tie a line beats a table row; table rows then order by ``loaded_at`` and
+    lines by batch name and line number; the higher rating last.  Both inputs
+    are pooled and shuffled once, and merging lines again changes nothing.
     """
-    fact_rows = facts.filter(is_half_star(F.col("rating"))).select(
-        "user_id", "movie_id", "rating", "rated_at", F.lit(0).alias("_source"), "loaded_at",
-        F.lit("").alias("_batch"), F.lit(0).cast("long").alias("_line_no"))
-    line_rows = ingested.select(
-        "user_id", "movie_id", "rating", "rated_at", F.lit(1).alias("_source"),
-        F.lit(None).cast("timestamp").alias("loaded_at"), F.col("batch").alias("_batch"),
-        F.col("line_no").alias("_line_no"))
-    pooled = fact_rows.unionByName(line_rows)
+    lines = ingested.withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    columns = ["user_id", "movie_id", "rating", "rated_at", "loaded_at", "batch", "line_no"]
+    pooled = kept.select(columns).unionByName(lines.select(columns)).withColumn("_is_line", F.col("batch").isNotNull())
     return latest_per_key(pooled, ("user_id", "movie_id"),
-                          ["rated_at", "_source", "loaded_at", "_batch", "_line_no", "rating"], []) \
-        .select("user_id", "movie_id", "rating", "rated_at")
+                          ["rated_at", "_is_line", "loaded_at", "batch", "line_no", "rating"], []).select(columns)
+
+
+def merge_catalogue(kept: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """One row per movie from catalogue rows and update lines, with its origin; the greatest batch and line win.
+
+    ``batch`` and ``line_no`` are null in ``kept`` rows that came from no file, which any line replaces.
+    """
+    columns = ["movie_id", "title", "genres", "batch", "line_no"]
+    pooled = kept.select(columns).unionByName(parsed_lines.filter(F.col("movie_id").isNotNull()).select(columns))
+    return latest_per_key(pooled, ("movie_id",), ["batch", "line_no"], ["title", "genres"]).select(columns)
+
+
+def upsert_ratings_from_facts(facts: DataFrame, ingested: DataFrame) -> DataFrame:
+    """``upsert_ratings(clean_ratings(facts), ingested)`` in a single aggregation."""
+    rows = facts.filter(is_half_star(F.col("rating"))).withColumns(
+        {"batch": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")})
+    return merge_ratings(rows, ingested).select("user_id", "movie_id", "rating", "rated_at")

@@ -5,22 +5,21 @@ catalogue, it draws the stratified holdout, repairs it into a warm-start
 train/test split, fits the global-mean, movie and movie-and-user models,
 sweeps the shrinkage penalty for the movie-only and the joint model, and
 reports rankings and the leaderboard.  Stages are built lazily and shared:
-the split is written once to the checkpoint folder, small per-movie tables
-are persisted, and scalars (the mean, the chosen penalties) are computed
+the split, the per-movie sums and the loss curves are written once to the
+checkpoint folder, and scalars (the mean, the chosen penalties) are computed
 once and used as literals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratings_engine.functions.grid import lambda_values
-from ratings_engine.operators import distribution, model, ranking, split, tuning
+from ratings_engine.operators import cross_validation, distribution, factors, model, ranking, recommend, split, tuning
 from ratings_engine.operators.joins import DEFAULT_BROADCAST_ROWS, attach_titles
 from ratings_engine.operators.metrics import rmse
 from ratings_engine.storage import write_intermediate
@@ -74,9 +73,9 @@ class RatingAnalysis:
     @cached_property
     def movie_sums(self) -> DataFrame:
         """Per-movie rating sum and count over train: one pass that yields ``mu`` and the statistics."""
-        return self.train.groupBy("movie_id").agg(F.sum("rating").alias("rating_sum"),
-                                                  F.count(F.lit(1)).alias("n_ratings")) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return write_intermediate(
+            self.train.groupBy("movie_id").agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings")),
+            "movie-sums")
 
     @cached_property
     def mu(self) -> float | None:
@@ -114,13 +113,13 @@ class RatingAnalysis:
     @cached_property
     def movie_curve(self) -> DataFrame:
         curve = tuning.sweep_item_lambda(self.stats, self.test, self.mu, self.lams, self.max_broadcast_rows)
-        return curve.persist(StorageLevel.MEMORY_AND_DISK)
+        return write_intermediate(curve, "loss-curve")
 
     @cached_property
     def joint_curve(self) -> DataFrame:
         curve = tuning.sweep_joint_lambda(self.train, self.stats, self.test, self.mu, self.lams,
                                           self.max_broadcast_rows)
-        return curve.persist(StorageLevel.MEMORY_AND_DISK)
+        return write_intermediate(curve, "loss-curve")
 
     @cached_property
     def movie_choice(self) -> tuple[float | None, float | None]:
@@ -161,13 +160,48 @@ class RatingAnalysis:
                                  self.max_broadcast_rows)
         return fitted.transform(self.test).select("user_id", "movie_id", "rating", "prediction")
 
-    def final_model_predictions(self) -> DataFrame:
+    def final_model(self) -> model.BiasModel:
+        """The movie-and-user model at the joint sweep's choice; all effects are null without one."""
         lam = self.joint_choice[0]
-        fitted = model.BiasModel(self.mu, self._shrunk_movie_effects(lam), self._shrunk_user_effects(lam),
-                                 lam or 0.0, self.max_broadcast_rows)
-        return fitted.transform(self.test).select(
+        return model.BiasModel(self.mu, self._shrunk_movie_effects(lam), self._shrunk_user_effects(lam),
+                               lam or 0.0, self.max_broadcast_rows)
+
+    def final_model_predictions(self) -> DataFrame:
+        return self.final_model().transform(self.test).select(
             "user_id", "movie_id", "rating", "movie_effect", "user_effect", "prediction")
 
+    def latent_factor_predictions(self) -> DataFrame:
+        """Every usable rating predicted by the final model plus latent tastes learned from train."""
+        rows = self.sets.select("user_id", "movie_id", "rating", "is_test")
+        base = write_intermediate(self.final_model().transform(rows).select(*rows.columns, "prediction"), "base-predictions")
+        if self.joint_choice[0] is None:
+            return base.limit(0)
+        residuals = base.where("NOT is_test").select("user_id", "movie_id", (F.col("rating") - F.col("prediction")).alias("residual"))
+        return factors.add_tastes(base, *factors.latent_factors(residuals))
+
+    def cross_validated_curve(self) -> DataFrame:
+        """``lam, cv_rmse, test_rmse, is_chosen``: penalties judged inside train, with the honest error on test."""
+        curve = write_intermediate(cross_validation.cross_validate(self.train, self.lams, seed=self.seed), "loss-curve")
+        chosen = tuning.best_lambda(curve)[0]
+        return curve.withColumnRenamed("rmse", "cv_rmse").join(self.joint_curve.withColumnRenamed("rmse", "test_rmse"), "lam") \
+            .select("lam", "cv_rmse", "test_rmse", F.coalesce(F.col("lam") == F.lit(chosen), F.lit(False)).alias("is_chosen"))
+
+    def recommendations(self, k: int = 5) -> DataFrame:
+        """Per user the ``k`` unrated movies with the highest final predictions: place, title and prediction."""
+        fitted = self.final_model()
+        picks = recommend.first_unrated(self.sets, recommend.rank_movies(fitted.movie_effects, "movie_effect"), k)
+        rows = attach_titles(fitted.transform(picks), self.movies).select("user_id", "place", "movie_id", "title", "prediction")
+        return rows if self.joint_choice[0] is not None else rows.limit(0)
+
+    def evaluate_recommendations(self, k: int = 5) -> DataFrame:
+        """Lists of ``k`` by three rankings, made from train and judged on liked test rows."""
+        seen = write_intermediate(self.train.join(self.test.select("user_id").distinct(), "user_id", "left_semi"), "seen-movies")
+        rankings = {"Number of ratings": self.stats.select("movie_id", F.col("n_ratings").cast("double").alias("movie_effect")),
+                    BASELINE_METHODS[1]: self.movie_effects, TUNED_METHOD: self._shrunk_movie_effects(self.joint_choice[0])}
+        return reduce(DataFrame.unionByName, [
+            recommend.list_quality(recommend.first_unrated(seen, recommend.rank_movies(scores, "movie_effect"), k), self.test, self.mu)
+            .select(F.lit(method).alias("method"), "*") for method, scores in rankings.items()])
+
     def shrinkage_comparison(self) -> DataFrame:
         """Unshrunk and shrunk effect per movie, matched by id, with point size ``sqrt(n)``."""
         lam = self.movie_choice[0]
@@ -214,12 +248,9 @@ class RatingAnalysis:
     def effect_histogram(self, bins: int = 10) -> DataFrame:
         return distribution.histogram(self.movie_effects, "movie_effect", bins)
 
-    def release(self) -> None:
-        """Drops the tables this analysis cached; written outputs stay readable."""
-        for name in ("stats", "movie_sums", "movie_curve", "joint_curve"):
-            cached = self.__dict__.get(name)
-            if cached is not None:
-                cached.unpersist()
+    def user_effect_histogram(self, bins: int = 10) -> DataFrame:
+        effects = self.user_effects.select(F.round("user_effect", 12).alias("user_effect"))
+        return distribution.histogram(write_intermediate(effects, "user-effects"), "user_effect", bins, "n_users")
 
     def effect_range(self) -> DataFrame:
         return distribution.value_range(self.movie_effects, "movie_effect")

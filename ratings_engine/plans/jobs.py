@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratings_engine.operators import cleaning, ingest, joins, profile, ranking, sampling, split, upsert
 from ratings_engine.plans.analysis import RatingAnalysis
 from ratings_engine.plans.queries import HOLDOUT_FRACTION, SAMPLE_SIZE, SEED
+from ratings_engine.plans.rating_store import run_refresh
 from ratings_engine.session import local_session
 from ratings_engine.sources.tables import read_table, spread_for_cpu
 
@@ -58,7 +59,6 @@ def _write_models(analysis: RatingAnalysis, out_dir: str) -> DataFrame:
                                          ("worst_movies_regularized", shrunk.drop("lam"), True)):
             write_table(ranking.rank_items(effects, analysis.movies, 5, ascending), out_dir, name)
     write_table(analysis.model_leaderboard(), out_dir, "leaderboard")
-    analysis.release()
     return spark.read.parquet(f"{out_dir.rstrip('/')}/leaderboard").orderBy("step")
 
 
@@ -105,7 +105,7 @@ def run_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     return _write_models(analysis, out_dir)
 
 
-JOBS = {"report": run_rating_report, "prepare": run_prepare_rating_sets, "end-to-end": run_end_to_end}
+JOBS = {"refresh": run_refresh, "report": run_rating_report, "prepare": run_prepare_rating_sets, "end-to-end": run_end_to_end}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratings_engine.functions.grid import lambda_values
 from ratings_engine.operators import (
-    cleaning, distribution, ingest, joins, model, profile, sampling, split, upsert)
-from ratings_engine.operators.metrics import rmse
+    cleaning, cross_validation, distribution, genres, ingest, joins, model, profile, sampling, split, upsert)
+from ratings_engine.operators.metrics import batch_errors, rmse
 from ratings_engine.plans.analysis import RatingAnalysis
+from ratings_engine.plans.rating_store import run_refresh
 from ratings_engine.session import scratch_path
 from ratings_engine.sources.tables import read_table, spread_for_cpu, stream_location
 from ratings_engine.streaming import catalogue, latest_ratings, movie_counts
@@ -101,6 +103,11 @@ def unmatched_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         read_table(spark, tables_dir, "movies"))
 
 
+def refresh_rating_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched ratings of a store that starts from the given tables and merges the arrived lines."""
+    return run_refresh(spark, tables_dir, scratch_path(spark, "rating-store"))
+
+
 # -- profile ---------------------------------------------------------------------------
 def entity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.entity_counts(usable_ratings(spark, tables_dir))
@@ -142,6 +149,10 @@ def attach_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.attach_item_counts(usable_ratings(spark, tables_dir))
 
 
+def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return genres.genre_rating_stats(usable_ratings(spark, tables_dir), read_table(spark, tables_dir, "movies"))
+
+
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.user_activity(usable_ratings(spark, tables_dir))
 
@@ -197,6 +208,10 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.split_summary(analysis(spark, tables_dir).sets)
 
 
+def holdout_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split.holdout_coverage(analysis(spark, tables_dir).sets)
+
+
 # -- models ----------------------------------------------------------------------------
 def global_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.global_mean(analysis(spark, tables_dir).train)
@@ -222,6 +237,10 @@ def user_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).user_effects
 
 
+def user_effect_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis(spark, tables_dir).user_effect_histogram()
+
+
 def attach_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = analysis(spark, tables_dir)
     return a.fitted(("movie", "user")).attach_effects(a.test) \
@@ -291,6 +310,34 @@ def final_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).final_model_predictions()
 
 
+def score_arriving_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the saved final model on each newly arrived rating file."""
+    folder = scratch_path(spark, "final-model")
+    analysis(spark, tables_dir).final_model().save(folder, spark)
+    saved, lines = model.BiasModel.load(folder, spark), rating_lines(spark, tables_dir)
+    return batch_errors(saved.transform(ingest.ingest_rating_lines(lines)), lines, saved.mu)
+
+
+def latent_factor_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis(spark, tables_dir).latent_factor_predictions()
+
+
+def cross_validate_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis(spark, tables_dir).cross_validated_curve()
+
+
+def backtest_final_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cross_validation.backtest(usable_ratings(spark, tables_dir), lambda_values())
+
+
+def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis(spark, tables_dir).recommendations()
+
+
+def evaluate_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis(spark, tables_dir).evaluate_recommendations()
+
+
 def shrinkage_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).shrinkage_comparison()
 

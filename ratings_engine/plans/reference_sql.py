@@ -422,6 +422,112 @@ SELECT b.movie_id, b.b_i AS original, r.movie_effect AS regularized, b.n_i AS n_
        sqrt(b.n_i) AS size
 FROM b_i b JOIN reg_i r USING (movie_id)"""
 
+REFRESH_RATING_STORE_SQL = f"""
+SELECT r.user_id, r.movie_id, r.rating, r.rated_at, m.title, m.genres
+FROM ({UPSERT_RATING_LINES_SQL}) r LEFT JOIN ({UPSERT_MOVIE_CATALOGUE_SQL}) m USING (movie_id)"""
+
+_GENRES = """
+named AS (
+  SELECT movie_id, list_distinct(list_filter(string_split(coalesce(genres, ''), '|'), lambda g: g <> '')) AS names FROM movies),
+genres AS (
+  SELECT movie_id, unnest(CASE WHEN len(names) > 0 THEN names ELSE [''] END) AS genre FROM named)"""
+
+GENRE_RATING_STATS_SQL = _with(_USABLE, _GENRES) + """
+SELECT coalesce(genre, '') AS genre, count(DISTINCT movie_id) AS n_movies, count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM usable LEFT JOIN genres USING (movie_id) GROUP BY ALL"""
+
+HOLDOUT_COVERAGE_SQL = _ON_USABLE + """
+SELECT stratum, count(*) AS n_rows, count(*) FILTER (is_holdout) AS n_holdout, count(*) FILTER (is_test) AS n_test,
+       count(*) FILTER (is_holdout AND NOT is_test) AS n_moved,
+       count(*) FILTER (is_holdout) / count(*) AS holdout_share, count(*) FILTER (is_test) / count(*) AS test_share
+FROM sets GROUP BY stratum"""
+
+USER_EFFECT_HISTOGRAM_SQL = _ON_USABLE + """
+, x AS (SELECT round(b_u, 12) AS x FROM b_u),
+r AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n, (max(x) - min(x)) / 9 AS w FROM x),
+counts AS (SELECT CAST(ceil(x / w - 0.5) AS BIGINT) AS bin, count(*) AS n_users FROM x, r WHERE w > 0 GROUP BY bin),
+every_bin AS (SELECT range AS bin FROM range((SELECT min(bin) FROM counts), (SELECT max(bin) FROM counts) + 1))
+SELECT bin, (bin - 0.5) * w AS lo, (bin + 0.5) * w AS hi, coalesce(n_users, 0) AS n_users
+FROM every_bin LEFT JOIN counts USING (bin), r
+UNION ALL
+SELECT 0, lo, hi, n FROM r WHERE n > 0 AND w = 0"""
+
+SCORE_ARRIVING_RATINGS_SQL = _with(_PARSED_LINES, _USABLE, "\nbase AS (SELECT user_id, movie_id, rating, rated_at FROM usable)",
+                                   _SPLIT) + """
+, scored AS (
+  SELECT i.batch, i.rating, mu + bi + user_effect AS prediction, mu
+  FROM ingested i LEFT JOIN reg_ij USING (movie_id) LEFT JOIN reg_u USING (user_id), mu)
+SELECT b.batch, count(rating) AS n_ratings, count(prediction) AS n_scored, sqrt(avg(power(rating - prediction, 2))) AS rmse,
+       sqrt(avg(power(rating - mu, 2)) FILTER (prediction IS NOT NULL)) AS mean_rmse
+FROM (SELECT DISTINCT batch FROM rating_lines) b LEFT JOIN scored USING (batch) GROUP BY b.batch"""
+
+# Errors of rows predicted from other folds, refitted for every fold and penalty. Needs a CTE `dealt` (user_id,
+# movie_id, rating, fold) and a CTE `fitting` (held, fold): the folds that each predicted fold is fitted on.
+_FOLD_ERRORS = """
+fit_rows AS (SELECT held, user_id, movie_id, rating FROM dealt JOIN fitting USING (fold)),
+fold_mu AS (SELECT held, avg(rating) AS mu FROM fit_rows GROUP BY held),
+fold_i AS (
+  SELECT held, lam, movie_id, sum(rating - mu) / (count(*) + lam) AS b_i
+  FROM fit_rows JOIN fold_mu USING (held), lams GROUP BY held, lam, movie_id),
+fold_u AS (
+  SELECT held, lam, user_id, sum(rating - mu - b_i) / (count(*) + lam) AS b_u
+  FROM fit_rows JOIN fold_mu USING (held) JOIN fold_i USING (held, movie_id) GROUP BY held, lam, user_id),
+fold_rows AS MATERIALIZED (
+  SELECT held, lam, user_id, rating - mu AS plain, b_i
+  FROM (SELECT user_id, movie_id, rating, fold AS held FROM dealt) JOIN fold_mu USING (held) JOIN fold_i USING (held, movie_id)),
+fold_errors AS MATERIALIZED (
+  SELECT held, lam, power(plain - b_i - b_u, 2) AS error, power(plain, 2) AS mean_error
+  FROM fold_rows JOIN fold_u USING (held, lam, user_id))"""
+
+CROSS_VALIDATE_PENALTY_SQL = _ON_USABLE + """
+, dealt AS MATERIALIZED (
+  SELECT *, CAST('0x' || md5(concat_ws(':', '1', CAST(user_id AS VARCHAR), CAST(movie_id AS VARCHAR)))[25:] AS BIGINT) % 10 AS fold
+  FROM train),
+fitting AS (SELECT h.range AS held, f.range AS fold FROM range(10) h, range(10) f WHERE h.range <> f.range),""" + _FOLD_ERRORS + """
+, cv AS MATERIALIZED (SELECT lam, sqrt(avg(error)) AS cv_rmse FROM fold_errors GROUP BY lam)
+SELECT lam, cv_rmse, j.rmse AS test_rmse,
+       coalesce(lam = (SELECT min(lam) FROM cv WHERE cv_rmse <= (SELECT min(cv_rmse) FROM cv) * (1 + 1e-12)), false) AS is_chosen
+FROM lams LEFT JOIN cv USING (lam) LEFT JOIN joint_sweep j USING (lam)"""
+
+BACKTEST_FINAL_MODEL_SQL = _with(_USABLE) + """
+, lams AS (SELECT CAST(range AS DOUBLE) * 0.25 AS lam FROM range(41)),
+dealt AS MATERIALIZED (SELECT user_id, movie_id, rating, year(rated_at) AS fold FROM usable),
+years AS (SELECT fold, count(*) AS n_ratings FROM dealt GROUP BY fold),
+fitting AS (SELECT h.fold AS held, f.fold FROM years h, years f WHERE f.fold < h.fold),""" + _FOLD_ERRORS + """
+, earlier AS MATERIALIZED (
+  SELECT y.fold, e.lam, sqrt(avg(error)) AS rmse FROM years y JOIN fold_errors e ON e.held < y.fold GROUP BY y.fold, e.lam),
+chosen AS (
+  SELECT fold, min(lam) AS lam FROM earlier JOIN (SELECT fold, min(rmse) AS least FROM earlier GROUP BY fold) USING (fold)
+  WHERE rmse <= least * (1 + 1e-12) GROUP BY fold)
+SELECT CAST(y.fold AS INTEGER) AS year, y.n_ratings, count(e.error) AS n_scored, coalesce(any_value(c.lam), 0) AS lam,
+       sqrt(avg(e.error)) AS rmse, sqrt(avg(e.mean_error)) AS mean_rmse
+FROM years y LEFT JOIN chosen c USING (fold) LEFT JOIN fold_errors e ON e.held = y.fold AND e.lam = coalesce(c.lam, 0)
+WHERE y.fold > (SELECT min(fold) FROM years) GROUP BY y.fold, y.n_ratings"""
+
+RECOMMEND_MOVIES_SQL = _ON_USABLE + """
+, ranked AS (
+  SELECT u.user_id, i.movie_id, bi, row_number() OVER (PARTITION BY u.user_id ORDER BY round(bi, 9) DESC, i.movie_id) AS place
+  FROM (SELECT DISTINCT user_id FROM usable) u CROSS JOIN reg_ij i ANTI JOIN usable r ON r.user_id = u.user_id AND r.movie_id = i.movie_id)
+SELECT user_id, CAST(place AS INTEGER) AS place, movie_id, title, mu + bi + user_effect AS prediction
+FROM ranked LEFT JOIN movies USING (movie_id) LEFT JOIN reg_u USING (user_id), mu
+WHERE place <= 5 AND (SELECT lam FROM joint_lam) IS NOT NULL"""
+
+EVALUATE_RECOMMENDATIONS_SQL = _ON_USABLE + """
+, scores AS (
+  SELECT 'Number of ratings' AS method, movie_id, CAST(n_i AS DOUBLE) AS score FROM b_i
+  UNION ALL SELECT 'Movie Effects Model', movie_id, b_i FROM b_i
+  UNION ALL SELECT 'Regularized Movie Effects and Regularized User Effects', movie_id, bi FROM reg_ij),
+lists AS (
+  SELECT method, user_id, movie_id
+  FROM (SELECT DISTINCT user_id FROM test) u CROSS JOIN scores s ANTI JOIN train t ON t.user_id = u.user_id AND t.movie_id = s.movie_id
+  QUALIFY row_number() OVER (PARTITION BY method, user_id ORDER BY round(score, 9) DESC, movie_id) <= 5),
+liked AS (SELECT user_id, movie_id FROM test, mu WHERE rating > mu),
+sizes AS (SELECT method, count(*) AS n_listed, count(k.user_id) AS n_hits FROM lists LEFT JOIN liked k USING (user_id, movie_id) GROUP BY method)
+SELECT method, (SELECT count(DISTINCT user_id) FROM test) AS n_users, (SELECT count(*) FROM liked) AS n_liked,
+       coalesce(n_hits, 0) AS n_hits, n_hits / n_listed AS precision,
+       CASE WHEN (SELECT count(*) FROM liked) > 0 THEN coalesce(n_hits, 0) / (SELECT count(*) FROM liked) END AS recall
+FROM (SELECT DISTINCT method FROM scores) LEFT JOIN sizes USING (method)"""
+
 # Streams end in the same state as their batch counterparts.
 STREAM_INGEST_RATING_LINES_SQL = INGEST_RATING_LINES_SQL
 STREAM_LATEST_RATINGS_SQL = CLEAN_MOVIE_RATINGS_SQL

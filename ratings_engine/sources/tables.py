@@ -39,6 +39,13 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether ``path`` exists (as a folder, if asked), in any store that Spark can read."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and (not folder or fs.getFileStatus(hpath).isDirectory())
+
+
 def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name filter from which a stream reads table ``name``.
 
@@ -47,9 +54,6 @@ def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[st
     that folder.  Checked through the Hadoop file system, so any store works.
     """
     path = table_path(tables_dir, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+    if path_exists(spark, path, folder=True):
         return path, None
     return tables_dir, f"{name}.parquet"
