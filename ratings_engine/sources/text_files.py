@@ -1,32 +1,38 @@
 """Readers for raw ``::``-delimited rating and catalogue files.
 
-Each file is read whole and split into numbered lines, so every line keeps
-its file name (``batch``) and 1-based ``line_no``.  Feed files are small
-(thousands of lines); reading a file whole keeps its numbering exact without
-a cross-task pass.  The parsed outputs are those of the line operators.
+Every line keeps its file name (``batch``) and 1-based ``line_no``.  A file of
+any size is read by as many tasks as it has splits: lines are numbered within
+their split, and the lines of a file's earlier splits are added.  The parsed
+outputs are those of the line operators.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratings_engine.operators import ingest
+from ratings_engine.operators.joins import bounded_broadcast
+from ratings_engine.storage import write_intermediate
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """``batch, line_no, line`` for every physical line of the files under ``path``.
 
     Lines end at ``\\n``; a carriage return before it stays in the line (the
-    parsers remove it), and a final newline does not start an extra line.
+    parsers remove it), and a final newline does not start an extra line.  A
+    byte-order mark at the start of a file is not part of its first line.
     """
-    files = spark.read.text(path, wholetext=True) \
-        .filter(F.col("value") != "") \
-        .select(F.col("_metadata.file_name").alias("batch"), F.col("value"))
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")) \
-        .otherwise(F.col("value"))
-    lines = files.select("batch", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("batch", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    # Written once: splits depend on the session, so a second scan could number them differently.
+    lines = write_intermediate(
+        spark.read.option("lineSep", "\n").text(path).select(
+            F.col("_metadata.file_name").alias("batch"), F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line")), "lines")
+    splits = lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("path").orderBy("split")) - F.col("n")
+    starts = bounded_broadcast(splits.select("path", "split", (earlier - F.col("first") + 1).alias("shift")))
+    return lines.join(starts, ["path", "split"]).select("batch", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_ratings_text(spark: SparkSession, path: str) -> DataFrame:

@@ -124,3 +124,23 @@ def test_typed_lines_and_rejects_partition_the_input(spark, folder):
     n_typed = ingest.ingest_rating_lines(lines).count()
     n_bad = ingest.rating_line_rejects(lines).count()
     assert n_typed + n_bad == lines.count()
+
+
+def test_a_large_file_is_read_in_parallel_with_exact_line_numbers(spark, tmp_path):
+    (tmp_path / "big.dat").write_text("".join(f"{i}::x\n" for i in range(1, 60_001)))
+    (tmp_path / "small.dat").write_text("1::y\n\n3::z")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        lines = text_files.read_line_files(spark, str(tmp_path))
+        assert lines.count() == 60_003 and lines.where("line <> '' AND split(line, '::')[0] <> line_no").count() == 0
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_strict_load_checks_the_last_line_before_the_first_row(spark, tmp_path):
+    good = [("a", i, f"{i}::1::4::5") for i in range(1, 2000)]
+    lines = spark.createDataFrame([*good, ("b", 1, "bad")], "batch string, line_no long, line string").repartition(4)
+    with pytest.raises(ValueError, match="malformed rating line b:1"):
+        ingest.read_rating_lines_strict(lines).write.parquet(str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
