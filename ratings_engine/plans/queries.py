@@ -394,5 +394,6 @@ def stream_movie_rating_counts(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_upsert_movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-catalogue")
     source, glob = stream_location(spark, tables_dir, "movie_lines")
-    catalogue.catalogue_update_stream(spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob)
-    return catalogue.read_catalogue(spark, read_table(spark, tables_dir, "movies"), f"{work}/out")
+    catalogue.catalogue_update_stream(spark, read_table(spark, tables_dir, "movies"), source, f"{work}/out", f"{work}/checkpoint",
+                                      file_glob=glob)
+    return catalogue.read_catalogue(spark, f"{work}/out")

@@ -39,13 +39,24 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
-    """Whether ``path`` exists (as a folder, if asked), in any store that Spark can read."""
+def _file_system(spark: SparkSession, path: str):
+    """The store that holds ``path``, with the path in its terms; any store that Spark reads will do."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether ``path`` exists (as a folder, if asked)."""
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and (not folder or fs.getFileStatus(hpath).isDirectory())
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath) if entry.isDirectory()] if fs.exists(hpath) else []
+
+
 def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name filter from which a stream reads table ``name``.
 

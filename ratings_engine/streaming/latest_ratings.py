@@ -1,11 +1,9 @@
 """Current rating per user and movie, maintained as rating rows arrive.
 
 The rule of the batch cleaning (latest ``rated_at``, then ``loaded_at``, then
-the higher rating) is a max over an ordering struct, so it runs as Spark's
-stateful streaming aggregation: the state store keeps one row per
-(user, movie), with no watermark, so a late row is compared with the stored
-one however late it comes and never dropped.  Each micro-batch emits the
-keys it touched; readers fold the change log with the same max.
+the higher rating) is a maximum, so micro-batches fold into a kept table in any
+order.  A late row is compared with the stored one however late it comes, and
+no state has to stay in memory between batches.
 """
 
 from __future__ import annotations
@@ -14,14 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratings_engine.functions.scale import is_half_star, is_off_scale
-from ratings_engine.schemas import MOVIE_RATINGS
 from ratings_engine.operators.cleaning import latest_per_key
+from ratings_engine.schemas import MOVIE_RATINGS
 from ratings_engine.streaming.changelog import epoch_writer, read_epochs, run
+from ratings_engine.streaming.kept_table import KeptTable
 
 ORDER = ["rated_at", "loaded_at", "rating"]
 COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "loaded_at"]
 
 
+def current_ratings(spark: SparkSession, out_dir: str) -> KeptTable:
+    """The kept table of current ratings under ``out_dir``."""
+    return KeptTable(spark, f"{out_dir}/current", MOVIE_RATINGS,
+                     lambda rows: latest_per_key(rows, ("user_id", "movie_id"), ORDER, []).select(*COLUMNS))
+
+
 def rating_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                   files_per_trigger: int = 1) -> DataFrame:
     reader = spark.readStream.schema(MOVIE_RATINGS).option("maxFilesPerTrigger", files_per_trigger)
@@ -31,15 +36,14 @@ def rating_stream(spark: SparkSession, source_dir: str, file_glob: str | None =
 
 
 def latest_rating_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                         file_glob: str | None = None, available_now: bool = True):
-    """Runs the upsert stream; changed keys go to ``out_dir/current``, invalid rows to ``out_dir/invalid``."""
-    rows = rating_stream(spark, source_dir, file_glob)
-    latest = rows.filter(is_half_star(F.col("rating"))).groupBy("user_id", "movie_id") \
-        .agg(F.max(F.struct(*[F.col(c) for c in ORDER])).alias("_best")) \
-        .select("user_id", "movie_id", *[F.col(f"_best.{c}").alias(c) for c in ORDER])
-    write_current = epoch_writer(f"{out_dir}/current")
-    query = latest.writeStream.outputMode("update").foreachBatch(write_current)
-    current = run(query, f"{checkpoint}/current", available_now)
+                         file_glob: str | None = None, available_now: bool = True, files_per_trigger: int = 1):
+    """Runs the upsert stream; ratings are kept in ``out_dir/current``, invalid rows go to ``out_dir/invalid``."""
+    rows = rating_stream(spark, source_dir, file_glob, files_per_trigger)
+
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        current_ratings(batch.sparkSession, out_dir).append(batch, epoch)
+
+    current = run(rows.filter(is_half_star(F.col("rating"))).writeStream.foreachBatch(upsert), f"{checkpoint}/current", available_now)
     invalid = rows.filter(is_off_scale(F.col("rating")))
     quarantine = run(invalid.writeStream.foreachBatch(epoch_writer(f"{out_dir}/invalid")),
                      f"{checkpoint}/invalid", available_now)
@@ -47,8 +51,7 @@ def latest_rating_stream(spark: SparkSession, source_dir: str, out_dir: str, che
 
 
 def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = read_epochs(spark, f"{out_dir}/current", MOVIE_RATINGS)
-    return latest_per_key(changes, ("user_id", "movie_id"), ORDER, []).select(*COLUMNS)
+    return current_ratings(spark, out_dir).read()
 
 
 def read_invalid(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,69 +1,58 @@
 """Running per-movie count and mean of the current ratings.
 
-A re-rating replaces the earlier rating, so the per-movie totals change by
-the difference between a user's new and old current rating.  The current
-rating per (user, movie) is kept in ``applyInPandasWithState``; each time a
-key's winner changes it emits a delta ``(movie_id, d_n, d_sum)``: ``(+1, r)``
-for a first rating, ``(0, r_new - r_old)`` for a replacement.  Each
-micro-batch's deltas are summed per movie into its epoch folder, and the
-totals are the sums over epochs.  Duplicates, re-sent rows and older late
-rows do not change the winner and emit nothing.
+A re-rating replaces the earlier rating, so a movie's totals change by the
+difference between a user's new and old current rating.  Each micro-batch is
+joined to the kept table of current ratings, and what it changes is added to a
+kept table of totals: ``(+1, r)`` for a first rating, ``(0, r_new - r_old)`` for
+a replacement.  Duplicates, re-sent rows and older late rows change nothing.
+The join reads the current ratings once a batch, so batches should be large
+beside the time between them (``files_per_trigger``).
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ratings_engine.functions.scale import is_half_star
-from ratings_engine.streaming import deltas, latest_ratings
-from ratings_engine.streaming.changelog import epoch_writer, read_epochs, run
-from ratings_engine.streaming.latest_ratings import rating_stream
+from ratings_engine.streaming import latest_ratings
+from ratings_engine.streaming.changelog import run
+from ratings_engine.streaming.kept_table import KeptTable
+from ratings_engine.streaming.latest_ratings import ORDER, current_ratings, rating_stream
 
-cloudpickle.register_pickle_by_value(deltas)
 
-DELTA_SCHEMA = "movie_id long, d_n long, d_sum double"
-STATE_SCHEMA = "rated_us long, loaded_us long, rating double"
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("movie_id", T.LongType()), T.StructField("d_n", T.LongType()),
-    T.StructField("d_sum", T.DoubleType()),
-])
+def _totals(spark: SparkSession, out_dir: str) -> KeptTable:
+    return KeptTable(spark, f"{out_dir}/totals", "movie_id long, n long, total double",
+                     lambda rows: rows.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
 
 
-def movie_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                       file_glob: str | None = None, available_now: bool = True):
-    rows = rating_stream(spark, source_dir, file_glob).filter(is_half_star(F.col("rating")))
-    keyed = rows.select("user_id", "movie_id", "rating",
-                        F.unix_micros("rated_at").alias("rated_us"),
-                        F.unix_micros("loaded_at").alias("loaded_us"))
-    changes = keyed.groupBy("user_id", "movie_id").applyInPandasWithState(
-        deltas.rating_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    write = epoch_writer(f"{out_dir}/deltas")
+def rating_changes(new: DataFrame, current: DataFrame) -> DataFrame:
+    """``movie_id, n, total``: what ``new`` rows, one per user and movie, add to the totals of ``current`` ones."""
+    old = current.select("user_id", "movie_id", F.struct(*ORDER).alias("old"))
+    rows = new.select("user_id", "movie_id", F.struct(*ORDER).alias("new")).join(old, ["user_id", "movie_id"], "left")
+    first = F.col("old").isNull()
+    return rows.where(first | (F.col("new") > F.col("old"))).select(
+        "movie_id", first.cast("long").alias("n"), (F.col("new.rating") - F.coalesce("old.rating", F.lit(0.0))).alias("total"))
+
 
-    def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        totals = batch.groupBy("movie_id").agg(F.sum("d_n").alias("d_n"), F.sum("d_sum").alias("d_sum"))
-        write(totals, epoch_id)
+def movie_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                       file_glob: str | None = None, available_now: bool = True, files_per_trigger: int = 1):
+    """Keeps the current ratings in ``out_dir/current`` and the totals per movie in ``out_dir/totals``."""
+    def add(batch: DataFrame, epoch: int) -> None:
+        current = current_ratings(batch.sparkSession, out_dir)
+        current.append(batch, epoch)
+        _totals(batch.sparkSession, out_dir).append(rating_changes(current.changes(epoch), current.read(before=epoch)), epoch)
 
-    return run(changes.writeStream.outputMode("append").foreachBatch(per_batch), checkpoint, available_now)
+    rows = rating_stream(spark, source_dir, file_glob, files_per_trigger).filter(is_half_star(F.col("rating")))
+    return run(rows.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def read_movie_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    logged = read_epochs(spark, f"{out_dir}/deltas", TOTALS_SCHEMA)
-    totals = logged.groupBy("movie_id").agg(F.sum("d_n").alias("n_ratings"), F.sum("d_sum").alias("_sum"))
-    return totals.filter(F.col("n_ratings") > 0).select(
-        "movie_id", "n_ratings", (F.col("_sum") / F.col("n_ratings")).alias("mean_rating"))
+    return _totals(spark, out_dir).read().select("movie_id", F.col("n").alias("n_ratings"), (F.col("total") / F.col("n")).alias("mean_rating"))
 
 
 def movie_counts_from_latest(spark: SparkSession, latest_out_dir: str) -> DataFrame:
-    """The same totals folded on read from the latest-ratings stream's change log.
-
-    No Python state: the per-key winners are kept by the JVM stateful
-    aggregation of ``latest_ratings``, and the totals are one aggregation of
-    the current ratings when read, rather than maintained per micro-batch.
-    """
+    """The same totals, aggregated on read from the ratings that the latest-ratings stream keeps."""
     current = latest_ratings.read_latest(spark, latest_out_dir)
     return current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
                                            F.avg("rating").alias("mean_rating"))

@@ -37,7 +37,7 @@ def line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = No
 
 
 def ingest_rating_line_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                              file_glob: str | None = None, available_now: bool = True):
+                              file_glob: str | None = None, available_now: bool = True, files_per_trigger: int = 1):
     """Runs the ingest stream; typed rows go to ``out_dir/ratings``, rejects to ``out_dir/rejects``."""
     write_ratings = epoch_writer(f"{out_dir}/ratings")
     write_rejects = epoch_writer(f"{out_dir}/rejects")
@@ -51,7 +51,7 @@ def ingest_rating_line_stream(spark: SparkSession, source_dir: str, out_dir: str
         finally:
             lines.unpersist()
 
-    stream = line_stream(spark, source_dir, file_glob)
+    stream = line_stream(spark, source_dir, file_glob, files_per_trigger)
     return run(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 

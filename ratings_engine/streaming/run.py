@@ -25,23 +25,20 @@ def main(argv: list[str] | None = None):
     parser.add_argument("--movies", help="folder holding the movies table (catalogue stream)")
     parser.add_argument("--once", action="store_true", help="process the present files, then stop")
     parser.add_argument("--local", type=int, default=0, help="run on a local session with this many cores")
+    parser.add_argument("--files-per-batch", type=int, default=1, help="arrived files that one micro-batch takes at most")
     args = parser.parse_args(argv)
+    if args.stream == "catalogue" and not args.movies:
+        parser.error("the catalogue stream needs --movies")
     spark = local_session(args.local) if args.local else SparkSession.builder.getOrCreate()
     once = args.once
-    if args.stream == "ingest-lines":
-        started = line_stream.ingest_rating_line_stream(spark, args.source, args.out, args.checkpoint,
-                                                        available_now=once)
-    elif args.stream == "latest-ratings":
-        started = latest_ratings.latest_rating_stream(spark, args.source, args.out, args.checkpoint,
-                                                      available_now=once)
-    elif args.stream == "movie-counts":
-        started = movie_counts.movie_count_stream(spark, args.source, args.out, args.checkpoint,
-                                                  available_now=once)
+    places = args.source, args.out, args.checkpoint
+    options = {"available_now": once, "files_per_trigger": args.files_per_batch}
+    if args.stream == "catalogue":
+        started = catalogue.catalogue_update_stream(spark, read_table(spark, args.movies, "movies"), *places, **options)
     else:
-        started = catalogue.catalogue_update_stream(spark, args.source, args.out, args.checkpoint,
-                                                    available_now=once)
-        if once and args.movies:
-            catalogue.read_catalogue(spark, read_table(spark, args.movies, "movies"), args.out).show()
+        start = {"ingest-lines": line_stream.ingest_rating_line_stream, "latest-ratings": latest_ratings.latest_rating_stream,
+                 "movie-counts": movie_counts.movie_count_stream}[args.stream]
+        started = start(spark, *places, **options)
     if not once:
         spark.streams.awaitAnyTermination()
     return started

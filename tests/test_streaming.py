@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from ratings_engine.operators import cleaning, ingest, profile, upsert
 from ratings_engine.schemas import MOVIES
-from ratings_engine.streaming import catalogue, latest_ratings, movie_counts
+from ratings_engine.streaming import catalogue, kept_table, latest_ratings, movie_counts
 from ratings_engine.streaming import rating_lines as line_stream
 
 UTC = dt.timezone.utc
@@ -124,12 +124,27 @@ def test_catalogue_stream_ignores_files_arriving_out_of_order(spark, tmp_path):
                ("catalogue-2013-01", 3, "x9::Bad::Drama"),
                ("catalogue-2013-01", 4, "")]
     _write(src / "c-02.parquet", later, LINES, 0)
-    catalogue.catalogue_update_stream(spark, str(src), str(out), str(ck))
-    _write(src / "c-01.parquet", earlier, LINES, 1)
-    catalogue.catalogue_update_stream(spark, str(src), str(out), str(ck))
     movies = spark.createDataFrame([(7, "Seven (1999)", "Drama"), (10, None, None)], MOVIES)
-    got = catalogue.read_catalogue(spark, movies, str(out))
+    catalogue.catalogue_update_stream(spark, movies, str(src), str(out), str(ck))
+    _write(src / "c-01.parquet", earlier, LINES, 1)
+    catalogue.catalogue_update_stream(spark, movies.limit(0), str(src), str(out), str(ck))
+    got = catalogue.read_catalogue(spark, str(out))
     want = upsert.upsert_catalogue(movies, ingest.parse_movie_lines(spark.read.parquet(str(src))))
     assert _rows(got) == _rows(want)
     assert sorted(tuple(r) for r in got.collect()) == [
         (7, "Seven, The (2001)", "Drama"), (8, "Eight (2002)", ""), (9, "Nine", "A::B"), (10, None, None)]
+
+
+def test_snapshots_and_replays_leave_the_counts_right(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(kept_table.KeptTable.__init__, "__defaults__", (2,))  # a snapshot every second batch
+    src, out, ck = _rating_files(tmp_path), tmp_path / "out", tmp_path / "ck"
+    for i, row in enumerate([*FIRST, *SECOND, *FIRST[:2]]):
+        _write(src / f"r-{i:03d}.parquet", [row], RATINGS, i)
+        if i in (3, 4, 9):
+            movie_counts.movie_count_stream(spark, str(src), str(out), str(ck))
+            _drop_last_commit(ck)
+    movie_counts.movie_count_stream(spark, str(src), str(out), str(ck))
+    assert len(list((out / "current" / "snapshots").iterdir())) == 6
+    want = profile.movie_rating_stats(cleaning.clean_ratings(spark.read.parquet(str(src))))
+    assert _rows(movie_counts.read_movie_counts(spark, str(out))) == _rows(want)
+    assert _rows(latest_ratings.read_latest(spark, str(out))) == _rows(cleaning.clean_ratings(spark.read.parquet(str(src))))
