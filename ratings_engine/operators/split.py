@@ -34,52 +34,63 @@ from ratings_engine.storage import write_intermediate
 STRATA_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 HEX_DIGITS_PER_LEVEL = 3
 MAX_ROWS_PER_TASK = 1_000_000
-# Largest (rating, prefix) histogram read on the driver; beyond it ratings are treated as continuous.
-MAX_HISTOGRAM_ROWS = 200_000
+SLICES = 1000  # of a value range, counted at once in the search for quantiles
+
+
+def _values_at(ratings: DataFrame, ranks: set[int], low: float, high: float) -> dict[int, float]:
+    """The ratings at the given places (from 0) of their sorted order.
+
+    Counts per slice of the value range show which slice holds a place; that
+    slice is cut again until all its ratings are equal.  Each round reads the
+    ratings once and returns at most ``SLICES`` rows per range still open.
+    """
+    found: dict[int, float] = {}
+    open_ranges = {(low, high): {rank: rank for rank in ranks}}  # place overall -> place inside the range
+    while open_ranges:
+        ranges = list(open_ranges.items())
+        value, number, cut = F.col("rating"), F.lit(None).cast("int"), F.lit(None).cast("int")
+        for i, ((lo, hi), _) in enumerate(ranges):
+            inside = value.between(lo, hi)
+            number = F.when(inside, F.lit(i)).otherwise(number)
+            # Halves keep the width finite.  The largest rating is always cut off from the smallest, so every round helps.
+            share = (value / 2 - lo / 2) / F.lit((hi / 2 - lo / 2) or 1.0)
+            last = F.lit(SLICES - 1)
+            cut = F.when(value == hi, last).when(inside, F.least(F.floor(share * SLICES), last).cast("int")).otherwise(cut)
+        slices = (ratings.select(value, number.alias("number"), cut.alias("cut")).where("number IS NOT NULL")
+                  .groupBy("number", "cut").agg(F.count(F.lit(1)).alias("n"), F.min("rating").alias("lo"), F.max("rating").alias("hi"))
+                  .orderBy("number", "lo").collect())
+        open_ranges = {}
+        for i, (_, wanted) in enumerate(ranges):
+            before = 0
+            for part in (r for r in slices if r.number == i):
+                here = {rank: place - before for rank, place in wanted.items() if before <= place < before + part.n}
+                if part.lo == part.hi:
+                    found.update(dict.fromkeys(here, part.lo))
+                elif here:
+                    open_ranges[part.lo, part.hi] = here
+                before += part.n
+    return found
 
 
 def rating_breaks(ratings: DataFrame, probs: Sequence[float] = STRATA_PROBS,
                   approx_accuracy: int | None = None) -> list[float]:
-    """Distinct quantiles of ``rating``, ascending; empty for empty input.
+    """Distinct quantiles of ``rating`` at position ``1 + (n - 1) p``, ascending; empty for empty input.
 
-    Exact quantiles use a value-count map per task, which is tiny for a
-    discrete rating scale; ``approx_accuracy`` switches to a bounded sketch
-    for continuous ratings.
+    Exact on any scale; ``approx_accuracy`` takes a bounded sketch instead.
     """
-    if approx_accuracy is None:
-        q = F.percentile("rating", list(probs))
-    else:
-        q = F.percentile_approx("rating", list(probs), approx_accuracy)
-    row = ratings.agg(q.alias("q")).first()
-    values = row["q"] if row is not None else None
-    return sorted({float(v) for v in values}) if values else []
-
-
-def breaks_from_counts(value_counts: Sequence[tuple[float, int]],
-                       probs: Sequence[float] = STRATA_PROBS) -> list[float]:
-    """Distinct interpolated quantiles (position ``1 + (n - 1) p``) from a value histogram."""
-    ordered = sorted(value_counts)
-    n = sum(c for _, c in ordered)
-    if n == 0:
+    if approx_accuracy is not None:
+        values = ratings.agg(F.percentile_approx("rating", list(probs), approx_accuracy).alias("q")).first()["q"]
+        return sorted({float(v) for v in values}) if values else []
+    span = ratings.agg(F.count("rating").alias("n"), F.min("rating").alias("lo"), F.max("rating").alias("hi")).first()
+    if not span.n:
         return []
-
-    def value_at(rank: int) -> float:
-        seen = 0
-        for v, c in ordered:
-            seen += c
-            if rank < seen:
-                return v
-        return ordered[-1][0]
-
-    out = set()
-    for p in probs:
-        h = (n - 1) * Fraction(str(p))
-        lo = int(h)
-        frac = float(h - lo)
-        a = value_at(lo)
-        b = value_at(min(lo + 1, n - 1))
-        out.add(a if frac == 0 else a + frac * (b - a))
-    return sorted(out)
+    places = [(span.n - 1) * Fraction(str(p)) for p in probs]
+    at = _values_at(ratings, {int(h) + i for h in places for i in (0, 1) if int(h) + i < span.n}, span.lo, span.hi)
+    breaks = set()
+    for h in places:
+        below, part = at[int(h)], float(h - int(h))
+        breaks.add(below + part * (at[int(h) + 1] - below) if part else below)
+    return sorted(breaks)
 
 
 def stratum_of(rating: Column, breaks: Sequence[float]) -> Column:
@@ -87,43 +98,17 @@ def stratum_of(rating: Column, breaks: Sequence[float]) -> Column:
     return F.greatest(F.lit(1).cast("long"), below)
 
 
-def _stratum_index(value: float, breaks: Sequence[float]) -> int:
-    return max(1, sum(1 for b in breaks if b < value))
-
-
 def stratum_bounds(breaks: Sequence[float]) -> dict[int, tuple[float, float]]:
     if len(breaks) == 1:
         return {1: (breaks[0], breaks[0])}
     return {j + 1: (breaks[j], breaks[j + 1]) for j in range(len(breaks) - 1)}
 
 
-def holdout_quota(n_rows: Column, p: float) -> Column:
-    """``ceil(p * n)`` in exact integer arithmetic (``p`` read as a decimal)."""
-    frac = Fraction(str(p))
-    return ((n_rows * F.lit(frac.numerator) + F.lit(frac.denominator - 1))
-            / F.lit(frac.denominator)).cast("long")
-
-
 def _quota(n_rows: int, p: float) -> int:
     frac = Fraction(str(p))
     return -((-n_rows * frac.numerator) // frac.denominator)
 
 
-def _rating_histogram(ratings: DataFrame, extra: Column | None = None,
-                      max_rows: int | None = None) -> list | None:
-    """``(rating, [extra], count)`` rows, or None when there are more than ``max_rows``.
-
-    For ratings on a fixed scale the histogram is tiny; a continuous rating
-    column overflows the bound and callers fall back to sketch-free plans.
-    """
-    max_rows = MAX_HISTOGRAM_ROWS if max_rows is None else max_rows
-    keys = [F.col("rating")] + ([extra.alias("bucket")] if extra is not None else [])
-    rows = ratings.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return rows
-
-
 def _strata_rows(breaks: Sequence[float], counts: dict[int, int], p: float) -> list[tuple]:
     bounds = stratum_bounds(breaks)
     return [(s, bounds[s][0], bounds[s][1], n, _quota(n, p)) for s, n in sorted(counts.items()) if n > 0]
@@ -132,40 +117,12 @@ def _strata_rows(breaks: Sequence[float], counts: dict[int, int], p: float) -> l
 STRATA_SCHEMA = "stratum bigint, lo double, hi double, n_rows bigint, n_holdout bigint"
 
 
-def rating_strata(ratings: DataFrame, p: float = 0.1,
-                  approx_accuracy: int | None = None,
-                  breaks: Sequence[float] | None = None) -> DataFrame:
-    """One row per non-empty stratum: ``stratum, lo, hi, n_rows, n_holdout``.
-
-    Exact strata on a rating scale come from one small histogram job; with
-    ``approx_accuracy`` (or a continuous rating column) the breaks come from a
-    quantile aggregate and the counts from a second aggregation.
-    """
-    spark = ratings.sparkSession
-    hist = None if approx_accuracy is not None or breaks is not None else _rating_histogram(ratings)
-    if hist is not None:
-        value_counts = [(r["rating"], r["n"]) for r in hist]
-        breaks = breaks_from_counts(value_counts)
-        counts: dict[int, int] = {}
-        for v, n in value_counts:
-            counts[_stratum_index(v, breaks)] = counts.get(_stratum_index(v, breaks), 0) + n
-        return spark.createDataFrame(_strata_rows(breaks, counts, p), STRATA_SCHEMA)
-    if breaks is None:
-        breaks = rating_breaks(ratings, approx_accuracy=approx_accuracy)
-    if not breaks:
-        return spark.createDataFrame([], STRATA_SCHEMA)
-    bounds = stratum_bounds(breaks)
-    counts_df = ratings.groupBy(stratum_of(F.col("rating"), breaks).alias("stratum")) \
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    lo = hi = None
-    for j, (a, b) in bounds.items():
-        lo = (F.when(F.col("stratum") == j, F.lit(a)) if lo is None
-              else lo.when(F.col("stratum") == j, F.lit(a)))
-        hi = (F.when(F.col("stratum") == j, F.lit(b)) if hi is None
-              else hi.when(F.col("stratum") == j, F.lit(b)))
-    return counts_df.select(
-        "stratum", lo.alias("lo"), hi.alias("hi"), "n_rows",
-        holdout_quota(F.col("n_rows"), p).alias("n_holdout"))
+def rating_strata(ratings: DataFrame, p: float = 0.1, approx_accuracy: int | None = None) -> DataFrame:
+    """One row per non-empty stratum: ``stratum, lo, hi, n_rows, n_holdout``."""
+    breaks = rating_breaks(ratings, approx_accuracy=approx_accuracy)
+    counts = ratings.groupBy(stratum_of(F.col("rating"), breaks).alias("stratum")).count().collect() if breaks else []
+    return ratings.sparkSession.createDataFrame(
+        _strata_rows(breaks, {r["stratum"]: r["count"] for r in counts}, p), STRATA_SCHEMA)
 
 
 def _hex_prefix(width: int) -> Column:
@@ -255,38 +212,22 @@ def stratified_split(ratings: DataFrame, p: float = 0.1, seed: int = 1,
 
     Keeps all input columns.  The ratings with their draw keys are written
     once to the checkpoint folder (``materialize``) because the draw reads
-    them several times.  On a rating scale, one histogram job over
-    (rating, first hex digits of the draw key) yields the breaks, the stratum
-    sizes and the first level of the radix select at once.
+    them several times.
     """
     # The digest is stored as its 16 raw bytes: binary compares byte-wise
     # unsigned, which is the order of the hex digest, at half the size.
     keyed = ratings.withColumn("draw", F.unhex(draw_key(seed, "user_id", "movie_id")))
     if materialize:
         keyed = write_intermediate(keyed, "drawn-ratings")
-    hist = None
-    if approx_accuracy is None:
-        hist = _rating_histogram(keyed, _hex_prefix(HEX_DIGITS_PER_LEVEL))
-    level_one: dict[int, list[tuple[str, int]]] | None = None
-    if hist is not None:
-        totals: dict[float, int] = {}
-        for r in hist:
-            totals[r["rating"]] = totals.get(r["rating"], 0) + r["n"]
-        breaks = breaks_from_counts(list(totals.items()))
-        per_bucket: dict[int, dict[str, int]] = {}
-        for r in hist:
-            b = per_bucket.setdefault(_stratum_index(r["rating"], breaks), {})
-            b[r["bucket"]] = b.get(r["bucket"], 0) + r["n"]
-        level_one = {s: list(b.items()) for s, b in per_bucket.items()}
-        counts = {s: sum(b.values()) for s, b in per_bucket.items()}
-    else:
-        breaks = rating_breaks(keyed, approx_accuracy=approx_accuracy)
-        counts = {r["stratum"]: r["n_rows"] for r in
-                  rating_strata(keyed, p, breaks=breaks).select("stratum", "n_rows").collect()}
+    breaks = rating_breaks(keyed, approx_accuracy=approx_accuracy)
     stratum = stratum_of(F.col("rating"), breaks)
     if not breaks:
         return keyed.select(*ratings.columns, stratum.alias("stratum"), F.lit(False).alias("is_holdout"))
-    quotas = {s: (n, _quota(n, p)) for s, n in counts.items()}
+    # One job counts rows per stratum and first hex digits: the stratum sizes and the first level of the select.
+    level_one: dict[int, list[tuple[str, int]]] = {}
+    for r in keyed.groupBy(stratum.alias("stratum"), _hex_prefix(HEX_DIGITS_PER_LEVEL).alias("bucket")).count().collect():
+        level_one.setdefault(r["stratum"], []).append((r["bucket"], r["count"]))
+    quotas = {s: (n, _quota(n, p)) for s, n in ((s, sum(n for _, n in buckets)) for s, buckets in level_one.items())}
     cutoffs = _cutoff_keys(keyed, stratum, quotas, level_one, max_rows_per_task)
     flag = None
     for s, key in cutoffs.items():

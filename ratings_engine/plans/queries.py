@@ -19,6 +19,7 @@ from ratings_engine.plans.analysis import RatingAnalysis
 from ratings_engine.plans.rating_store import run_refresh
 from ratings_engine.session import scratch_path
 from ratings_engine.sources.tables import read_table, spread_for_cpu, stream_location
+from ratings_engine.storage import write_intermediate
 from ratings_engine.streaming import catalogue, latest_ratings, movie_counts
 from ratings_engine.streaming import rating_lines as rating_line_stream
 
@@ -40,6 +41,16 @@ def usable_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_ratings(rating_facts(spark, tables_dir))
 
 
+def valid_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-scale rating facts, repeats included: they hold the same users, movies and pairs as the usable ratings."""
+    return read_table(spark, tables_dir, "movie_ratings").filter(cleaning.valid_rating())
+
+
+def stored_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usable ratings, written once for queries that read them several times."""
+    return write_intermediate(usable_ratings(spark, tables_dir).select("user_id", "movie_id", "rating"), "usable-ratings")
+
+
 def analysis(spark: SparkSession, tables_dir: str) -> RatingAnalysis:
     return RatingAnalysis(usable_ratings(spark, tables_dir), read_table(spark, tables_dir, "movies"),
                           HOLDOUT_FRACTION, SEED)
@@ -110,11 +121,11 @@ def refresh_rating_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- profile ---------------------------------------------------------------------------
 def entity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.entity_counts(usable_ratings(spark, tables_dir))
+    return profile.entity_counts(valid_facts(spark, tables_dir))
 
 
 def approx_entity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.approx_entity_counts(usable_ratings(spark, tables_dir))
+    return profile.approx_entity_counts(valid_facts(spark, tables_dir))
 
 
 def rating_matrix_density(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,11 +137,11 @@ def sample_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sparsity_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.sparsity_sample(usable_ratings(spark, tables_dir), SAMPLE_SIZE, SAMPLE_SIZE, SEED)
+    return sampling.sparsity_sample(stored_ratings(spark, tables_dir), SAMPLE_SIZE, SAMPLE_SIZE, SEED)
 
 
 def presence_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.presence_pivot(usable_ratings(spark, tables_dir), PIVOT_MOVIES)
+    return profile.presence_pivot(valid_facts(spark, tables_dir), PIVOT_MOVIES)
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +157,7 @@ def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.attach_item_counts(usable_ratings(spark, tables_dir))
+    return profile.attach_item_counts(stored_ratings(spark, tables_dir))
 
 
 def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +174,7 @@ def distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_by_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.filter_by_popularity(
-        usable_ratings(spark, tables_dir), read_table(spark, tables_dir, "movies"),
+        stored_ratings(spark, tables_dir), read_table(spark, tables_dir, "movies"),
         POPULAR_MIN_COUNT, POPULAR_EXACT_COUNTS, POPULAR_EXCLUDED)
 
 

@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 
 from ratings_engine.operators import split
@@ -75,7 +76,6 @@ def test_strata_quotas_are_exact(spark):
     assert {s: r.n_holdout for s, r in strata.items()} == held
     assert all(r.n_holdout == -(-r.n_rows // 10) for r in strata.values())
     breaks, _ = _brute_force(rows)
-    assert split.breaks_from_counts([(r[2], 1) for r in rows]) == pytest.approx(breaks)
     assert split.rating_breaks(df) == pytest.approx(breaks)
 
 
@@ -111,12 +111,13 @@ def test_warm_start_laws(spark):
     assert summary.n_moved == len(cold)
 
 
-def test_continuous_ratings_take_the_quantile_path(spark, monkeypatch):
-    rows, df = _ratings(spark, seed=13)
-    want_strata = sorted(tuple(r) for r in split.rating_strata(df).collect())
-    want = {(r.user_id, r.movie_id) for r in split.stratified_split(df).filter("is_holdout").collect()}
-    monkeypatch.setattr(split, "MAX_HISTOGRAM_ROWS", 3)
-    assert sorted(tuple(r) for r in split.rating_strata(df).collect()) == want_strata
-    got = {(r.user_id, r.movie_id)
-           for r in split.stratified_split(df, max_rows_per_task=5).filter("is_holdout").collect()}
-    assert got == want
+def test_breaks_of_continuous_ratings_are_exact(spark):
+    draw = random.Random(13)
+    values = [draw.gauss(0, 1) for _ in range(3000)] + [1e6, -1e6, 0.0, 1.0, math.nextafter(1.0, 2)] * 3
+    df = spark.createDataFrame([(i, 1, v, T0) for i, v in enumerate(values)], SCHEMA)
+    assert split.rating_breaks(df) == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]).tolist(), rel=1e-15)
+    places = set(range(0, len(values), 500)) | {0, len(values) - 1}
+    assert split._values_at(df, places, -1e6, 1e6) == {i: sorted(values)[i] for i in places}
+    strata = {r.stratum: r.n_holdout for r in split.rating_strata(df).collect()}
+    held = split.stratified_split(df, max_rows_per_task=5).filter("is_holdout").groupBy("stratum").count()
+    assert {r["stratum"]: r["count"] for r in held.collect()} == strata
