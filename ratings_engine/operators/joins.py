@@ -1,9 +1,8 @@
 """Lookups and labels: many-to-one joins onto rating rows.
 
-Rating rows are the big side of every join here.  The catalogue has a
-guaranteed row bound and is broadcast directly.  Per-movie tables derived
-from the ratings have no such guarantee: they are broadcast only after
-counting them against ``max_rows``; above it the join stays a shuffle join
+Rating rows are the big side of every join here.  Whether the catalogue is
+broadcast is left to Spark, which knows its size.  Per-movie tables derived
+from the ratings are broadcast only after counting them against ``max_rows``; above it the join stays a shuffle join
 and adaptive execution splits skewed keys.  Per-user tables grow with the
 data and are joined by shuffle; adaptive execution may still broadcast one
 whose measured size is small.
@@ -32,12 +31,12 @@ def bounded_broadcast(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 
 
 def catalogue_side(movies: DataFrame, columns: list[str]) -> DataFrame:
-    """The catalogue, narrowed and marked for broadcast.
+    """The catalogue, narrowed to what a join needs.
 
-    The catalogue feed holds at most ``ratings_engine.schemas.CATALOGUE_MAX_ROWS`` rows at any scale
-    (update files are capped the same way), so its broadcast size is bounded.
+    Its feed keeps it small, but nothing here relies on that: Spark broadcasts
+    it if its measured size is below the session's limit.
     """
-    return F.broadcast(movies.select("movie_id", *columns))
+    return movies.select("movie_id", *columns)
 
 
 def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:

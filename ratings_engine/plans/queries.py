@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratings_engine.functions.grid import lambda_values
 from ratings_engine.operators import (
-    cleaning, cross_validation, distribution, genres, ingest, joins, model, profile, sampling, split, upsert)
+    cleaning, cross_validation, distribution, genres, ingest, joins, listings, model, profile, sampling, split, upsert)
 from ratings_engine.operators.metrics import batch_errors, rmse
 from ratings_engine.plans.analysis import RatingAnalysis
 from ratings_engine.plans.rating_store import run_refresh
@@ -109,6 +109,12 @@ def enrich_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.enrich_ratings(usable, read_table(spark, tables_dir, "movies"))
 
 
+def merge_double_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable ratings with one id per movie; the map of replaced ids is written beside them."""
+    replaced = write_intermediate(listings.double_listings(read_table(spark, tables_dir, "movies")), "replaced-movie-ids")
+    return listings.unite_listings(usable_ratings(spark, tables_dir), replaced)
+
+
 def unmatched_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.unmatched_rated_movies(usable_ratings(spark, tables_dir),
                                         read_table(spark, tables_dir, "movies"))

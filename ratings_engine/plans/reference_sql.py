@@ -528,6 +528,17 @@ SELECT method, (SELECT count(DISTINCT user_id) FROM test) AS n_users, (SELECT co
        CASE WHEN (SELECT count(*) FROM liked) > 0 THEN coalesce(n_hits, 0) / (SELECT count(*) FROM liked) END AS recall
 FROM (SELECT DISTINCT method FROM scores) LEFT JOIN sizes USING (method)"""
 
+MERGE_DOUBLE_LISTINGS_SQL = _with(_USABLE, r"""
+keyed AS (
+  SELECT movie_id, trim(regexp_replace(nfc_normalize(lower(title)),
+    '[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS key FROM movies),
+listed AS (
+  SELECT movie_id, min(movie_id) OVER (PARTITION BY key) AS first_id FROM keyed WHERE key <> '')""") + """
+SELECT user_id, coalesce(first_id, movie_id) AS movie_id, rating, rated_at, movie_id AS old_movie_id
+FROM usable u LEFT JOIN listed USING (movie_id)
+QUALIFY row_number() OVER (PARTITION BY user_id, coalesce(first_id, u.movie_id)
+                           ORDER BY rated_at DESC, loaded_at DESC, rating DESC, u.movie_id) = 1"""
+
 # Streams end in the same state as their batch counterparts.
 STREAM_INGEST_RATING_LINES_SQL = INGEST_RATING_LINES_SQL
 STREAM_LATEST_RATINGS_SQL = CLEAN_MOVIE_RATINGS_SQL

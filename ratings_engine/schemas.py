@@ -28,8 +28,3 @@ TABLE_SCHEMAS = {
     "rating_lines": RAW_LINES,
     "movie_lines": RAW_LINES,
 }
-
-# Upper bound on catalogue rows that the catalogue feed guarantees; the
-# catalogue (and its update files, capped the same way) is the only input
-# that is broadcast without a runtime size check.
-CATALOGUE_MAX_ROWS = 40_000
