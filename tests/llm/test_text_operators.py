@@ -90,6 +90,30 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), component[i], component[i] == i) for i, s in enumerate(sets)}
 
 
+def test_links_inside_a_group_just_below_the_threshold(spark):
+    draw = random.Random(12)
+    base = [f"w{i}" for i in range(1000)]
+
+    def edited(words, places):
+        return [f"{w} x{draw.random()}" if i in places else w for i, w in enumerate(words)]
+
+    texts = []
+    for _ in range(150):  # each differs from the base in 90 shingles, and its twin from it in fewer
+        one = edited(base, set(draw.sample(range(5, 995, 6), 18)))
+        texts += [one, edited(one, set(draw.sample(range(5, 900), 13)))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [set(shingles(" ".join(t)).tolist()) for t in texts]
+    linked = {(i, j) for j in range(300) for i in range(j)
+              if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    component = list(range(300))
+    for i, j in linked:
+        old, new = max(component[i], component[j]), min(component[i], component[j])
+        component = [new if c == old else c for c in component]
+    assert 100 < len(linked) and len(set(component)) > 100
+    for limits in ({}, {"block": 50, "cell_shingles": 50_000}):
+        assert {r.id: r.component_id for r in near_duplicates(docs, **limits).collect()} == dict(enumerate(component))
+
+
 def test_languages_on_held_out_texts(spark):
     words = {"en": "the of and that with from this have which their".split(),
              "de": "der die und nicht mit einer auch nach werden über".split()}
