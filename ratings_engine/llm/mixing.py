@@ -51,21 +51,34 @@ class DomainModel:
     priors: list[float]
 
 
-def fit_domains(labelled: DataFrame, domains: list[str], sample_texts: int = 4_000,
-                smoothing: float = 1.0, min_weight: float = 2.0,
-                min_deviations: float = 5.0) -> DomainModel:
-    """Learns from about ``sample_texts`` labelled texts (``text``, ``domain``) for each domain at most.
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str,
+                    sample_texts: int = 4_000) -> tuple[DataFrame, dict[str, int]]:
+    """About ``sample_texts`` labelled texts of each domain at most, and how many there are of each.
 
-    The sample is drawn by a hash of the text.  Domains without any text keep a
-    small prior and no words of their own.
+    ``labels`` holds ids with their ``domain``.  The ids are drawn first, by a
+    hash, so that only the texts of the sample leave the scan.
     """
-    known = labelled.where(F.col("domain").isin(domains)).select("domain", whole_text("text").alias("text"))
+    known = write_intermediate(docs.select(id_col).join(labels.select(id_col, "domain"), id_col), "labelled-ids")
     sizes = {r.domain: r["count"] for r in known.groupBy("domain").count().collect()}
-    share = F.coalesce(*[F.when(F.col("domain") == d, F.lit(min(1.0, sample_texts / sizes[d]))) for d in sizes],
+    share = F.coalesce(*[F.when(F.col("domain") == d, F.lit(min(1.0, sample_texts / n))) for d, n in sizes.items()],
                        F.lit(1.0))
-    drawn = write_intermediate(known.withColumn("text_a", F.xxhash64("text"))
-                               .where(F.col("text_a") / F.lit(2.0 ** 64) + 0.5 <= share)
-                               .dropDuplicates(["domain", "text_a"]), "drawn-texts")
+    drawn = bounded_broadcast(known.where(F.xxhash64(id_col) / F.lit(2.0 ** 64) + 0.5 <= share))
+    return docs.select(id_col, "text").join(drawn, id_col).select("text", "domain"), sizes
+
+
+def fit_domains(labelled: DataFrame, sizes: dict[str, int] | None = None, *, domains: list[str],
+                smoothing: float = 1.0, min_weight: float = 2.0, min_deviations: float = 5.0) -> DomainModel:
+    """Learns from labelled texts (``text``, ``domain``), a bounded sample where there are many.
+
+    ``sizes`` says how many texts of each domain the sample stands for; by
+    default those given.  Domains without any text keep a small prior and no
+    words of their own.
+    """
+    drawn = write_intermediate(
+        labelled.where(F.col("domain").isin(domains)).select("domain", whole_text("text").alias("text"))
+        .withColumn("text_a", F.xxhash64("text")), "drawn-texts")
+    sizes = sizes or {r.domain: r["count"] for r in drawn.groupBy("domain").count().collect()}
+    drawn = drawn.dropDuplicates(["domain", "text_a"])
     # Copies would make the words of one text look typical of its domain, so each family counts once.
     sample = write_intermediate(drawn.join(text_families(drawn), "text_a", "left")
                                 .withColumn("family", F.coalesce("family", "text_a"))

@@ -53,7 +53,7 @@ def pre_tokens(text: str) -> list[str]:
 class PieceCodec:
     """Encodes and decodes with the vocabulary of one SentencePiece BPE model with byte fallback."""
 
-    def __init__(self, model: bytes, memo_size: int = 400_000):
+    def __init__(self, model: bytes, memo_size: int = 100_000):
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.text_of: list[str | None] = []
         self.byte_of: dict[int, int] = {}
@@ -160,9 +160,9 @@ class PieceCodec:
 
     def decode(self, ids) -> str:
         """The text of the ids; bytes that are not valid UTF-8 become U+FFFD."""
-        out, pending = [], bytearray()
-        for i in ids:
-            piece = self.text_of[i]
+        pieces = [self.text_of[i] for i in ids]
+        out, pending = ([], bytearray()) if None in pieces else (pieces, b"")
+        for i, piece in zip(ids, pieces) if out is not pieces else ():
             if piece is not None:
                 if pending:
                     out.append(pending.decode("utf-8", "replace"))
@@ -186,23 +186,37 @@ def _schema_with(df: DataFrame, keep: list[str], *added: T.StructField) -> T.Str
     return T.StructType([df.schema[c] for c in keep] + list(added))
 
 
-def encode_texts(docs: DataFrame, model: bytes, keep: list[str], text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, keep: list[str], text_col: str = "text",
+                 verify_col: str | None = None) -> DataFrame:
     """``keep`` columns plus ``ids`` (array<int>), without begin or end ids.
 
     A null or empty text has no ids.  Repeated rows stay repeated.  Other
     columns of ``docs`` are left out, so none can clash with ``ids``.
+    ``verify_col``, if given, is added and tells whether the ids decode to the text.
     """
-    schema = _schema_with(docs, keep, T.StructField("ids", T.ArrayType(T.IntegerType(), False), False))
+    if taken := {"ids", verify_col} & set(keep):
+        raise ValueError(f"docs already has {sorted(taken)}; rename or leave out")
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType(), False), False)]
+    if verify_col:
+        added.append(T.StructField(verify_col, T.BooleanType(), False))
+    schema = _schema_with(docs, keep, *added)
 
     def run(batches):
         codec = codec_for(model)
         for batch in batches:
-            encoded = [codec.encode(t or "") for t in batch.column(batch.num_columns - 1).to_pylist()]
+            encoded, same = [], []
+            for value in batch.column(batch.num_columns - 1):  # one text at a time is a Python string
+                text = value.as_py() or ""
+                encoded.append(codec.encode(text))
+                if verify_col:
+                    same.append(codec.decode(encoded[-1].tolist()) == text)
             offsets = np.zeros(len(encoded) + 1, np.int32)
             np.cumsum([len(e) for e in encoded], out=offsets[1:])
             values = np.concatenate(encoded) if encoded else np.zeros(0, np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=schema.names)
+            results = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
+            if verify_col:
+                results.append(pa.array(same, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *results], names=schema.names)
 
     return docs.select(*keep, docs[text_col].alias("__text")).mapInArrow(run, schema)
 

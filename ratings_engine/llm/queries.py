@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from ratings_engine.llm.language_id import fit_profiles, identify_languages
 from ratings_engine.llm.lexical_search import rank_texts
 from ratings_engine.llm.line_templates import drop_recurring_lines
-from ratings_engine.llm.mixing import fit_domains, fit_rates, predict_domains
+from ratings_engine.llm.mixing import fit_domains, fit_rates, labelled_sample, predict_domains
 from ratings_engine.llm.near_duplicates import near_duplicates
 from ratings_engine.llm.neighbours import nearest_neighbours
 from ratings_engine.llm.packing import pack_pieces, token_pieces
-from ratings_engine.llm.pieces import decode_ids, encode_texts, read_model
+from ratings_engine.llm.pieces import encode_texts, read_model
 from ratings_engine.llm.secret_scan import (
     BASE_RULES, LEDGER_SCHEMA, findings_by_path, format_spans, scan_new_blobs)
 from ratings_engine.llm.tables import read_corpus
@@ -40,11 +40,8 @@ def document_piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only the vocabulary's own space sign in a text does not survive: it is read as a space.
     """
-    model = piece_model()
-    docs = read_corpus(spark, tables_dir).withColumn("sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    decoded = decode_ids(encode_texts(docs, model, ["doc_id", "sha256"]), model, ["doc_id", "sha256", "ids"])
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          (F.sha2("decoded", 256) == F.col("sha256")).alias("round_trip"))
+    encoded = encode_texts(read_corpus(spark, tables_dir), piece_model(), ["doc_id"], verify_col="round_trip")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
 def _count_kind(kind: str) -> Column:
@@ -79,18 +76,18 @@ def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> D
 DOMAIN_TARGETS = {"clean": 0.96, "low_quality": 0.03, "toxic": 0.01}
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of the labelled documents with their domain: toxic, low_quality or clean."""
+def label_domains(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and domain of the labelled documents: toxic, low_quality or clean."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality") \
         .when(F.col("quality") == 1, "clean")
-    return (docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id")
-            .where("domain IS NOT NULL").select("text", "domain"))
+    return labels.select("doc_id", domain.alias("domain")).where("domain IS NOT NULL")
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document should be drawn for the mix of ``DOMAIN_TARGETS``."""
     docs = read_corpus(spark, tables_dir)
-    model = fit_domains(labelled_domains(docs, read_corpus(spark, tables_dir, "labels")), list(DOMAIN_TARGETS))
+    labelled = label_domains(read_corpus(spark, tables_dir, "labels"))
+    model = fit_domains(*labelled_sample(docs, labelled, "doc_id"), domains=list(DOMAIN_TARGETS))
     return fit_rates(predict_domains(docs, model, ["doc_id"]), DOMAIN_TARGETS)
 
 

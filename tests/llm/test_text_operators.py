@@ -53,6 +53,9 @@ def test_ids_round_trip_and_counts(spark, odd, model):
     encoded = encode_texts(odd, model, ["doc_id"])
     decoded = {r.doc_id: r.decoded for r in decode_ids(encoded, model, ["doc_id"]).collect()}
     assert decoded == {i: (t or "").replace("▁", " ") for i, t in enumerate(ODD)}
+    verified = encode_texts(odd, model, ["doc_id"], verify_col="same").collect()
+    assert {r.doc_id: (r.ids, r.same) for r in verified} == {
+        i: (library.encode(t or ""), "▁" not in (t or "")) for i, t in enumerate(ODD)}
     counts = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(odd, model, ["doc_id"]).collect()}
     assert counts == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(ODD)}
     assert count_tokens(empty(spark), model, ["doc_id"]).count() == 0
@@ -162,7 +165,7 @@ def test_rates_meet_targets(spark):
                          + [str(draw.random()) for _ in range(30)]),
              "clean" if i % 8 else "toxic") for i in range(200)]
     docs = spark.createDataFrame([*rows, (999, None, None)], "doc_id long, text string, domain string")
-    found = fit_rates(predict_domains(docs, fit_domains(docs, ["clean", "toxic"]), ["doc_id"]), {"clean": 0.95, "toxic": 0.05})
+    found = fit_rates(predict_domains(docs, fit_domains(docs, domains=["clean", "toxic"]), ["doc_id"]), {"clean": 0.95, "toxic": 0.05})
     row = found.selectExpr("sum(n_tokens * rate * p_toxic) / sum(n_tokens * rate)", "min(rate)", "count(*)").first()
     assert abs(row[0] - 0.05) < 0.01 and row[1] >= 0 and row[2] == 201
 
@@ -176,7 +179,7 @@ def test_clean_texts_of_any_length_are_known(spark):
             words[draw.randrange(len(words))] = draw.choice(["bad", "vile"])
         rows.append((i, " ".join(words), "clean" if i % 5 else "toxic"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
-    found = predict_domains(docs, fit_domains(docs, ["clean", "toxic"]), ["domain"])
+    found = predict_domains(docs, fit_domains(docs, domains=["clean", "toxic"]), ["domain"])
     assert found.where("(domain = 'clean') <> (p_clean > 0.5)").count() == 0
 
 
@@ -187,7 +190,7 @@ def test_domains_are_learned_from_texts_with_common_words(spark):
         words = draw.choices([f"w{k}" for k in range(40)], k=60)
         rows.append((i, " ".join(words if i % 10 else [*words, "vile"]), "clean" if i % 10 else "toxic"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
-    found = predict_domains(docs, fit_domains(docs, ["clean", "toxic"]), ["domain"])
+    found = predict_domains(docs, fit_domains(docs, domains=["clean", "toxic"]), ["domain"])
     assert found.where("(domain = 'clean') <> (p_clean > 0.5)").count() == 0
 
 
