@@ -1,8 +1,8 @@
 """Families of texts: copies of one another, small edits included.
 
 A text is the set of its three-word shingles, and its sketch the smallest
-hashes of that set.  Texts that share one of these are compared with one text
-for each shared hash, so large families cost no more than small ones.  Sketches
+hashes of that set.  Texts that share one of the first are compared with one text
+for each such hash, so large families cost no more than small ones.  Sketches
 of short texts are their whole sets; those of longer ones estimate the share of
 common shingles.
 """
@@ -18,6 +18,8 @@ from ratings_engine.operators.joins import bounded_broadcast
 from ratings_engine.storage import write_intermediate
 
 SKETCH = 48
+#: Hashes that bring texts together.  Texts with half their shingles in common share none with a chance of 2^-16.
+MEETING = 16
 
 
 def _sketch(text: Column) -> Column:
@@ -41,9 +43,14 @@ def text_families(docs: DataFrame, text_col: str = "text", min_alike: float = 0.
     copy are not listed: each is a family of its own.
     """
     text = whole_text(text_col)
-    sketches = write_intermediate(docs.select(F.xxhash64(text).alias("text_a"), _sketch(text).alias("sketch"))
-                                  .dropDuplicates(["text_a"]), "text-sketches")
-    hashes = sketches.select("text_a", F.explode("sketch").alias("hash"))
+    # The upper halves of the hashes keep their order and are enough to compare two texts.
+    sketches = write_intermediate(
+        docs.select(F.xxhash64(text).alias("text_a"), _sketch(text).alias("hashes"))
+        .select("text_a", F.slice("hashes", 1, MEETING).alias("meeting"),
+                F.transform("hashes", lambda h: F.shiftright(h, 32).cast("int")).alias("sketch"))
+        .dropDuplicates(["text_a"]), "text-sketches")
+    hashes = sketches.select("text_a", F.explode("meeting").alias("hash"))
+    sketches = sketches.drop("meeting")
     hubs = (hashes.groupBy("hash").agg(F.min("text_a").alias("hub"), F.count(F.lit(1)).alias("texts"))
             .where("texts > 1").select("hash", "hub"))
     pairs = write_intermediate(hashes.join(bounded_broadcast(hubs), "hash").where("text_a <> hub")

@@ -10,14 +10,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _LEVEL, _BLOCK = 6, 16_384
 
@@ -88,7 +87,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, keep: list[s
         compressors = profiles.compressors()
 
         def judge(text):
-            if not compressors or not text or not _LETTER.search(text):
+            if not compressors or not text or not any(map(str.isalpha, text)):
                 return UNDETERMINED, 0.0, False
             data = letters(text)
             blocks = [data[i:i + _BLOCK] for i in range(0, len(data), _BLOCK)]
@@ -98,9 +97,10 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, keep: list[s
             score = 1.0 - sizes[best] / min(others) if others else 1.0
             return best, score, score >= min_score or len(data) < min_bytes
 
-        for pdf in batches:
-            found = pd.DataFrame([judge(t) for t in pdf["__text"]], index=pdf.index,
-                                 columns=["lang_pred", "score", "accepted"])
-            yield pd.concat([pdf.drop(columns="__text"), found], axis=1)
+        for batch in batches:
+            found = [judge(text.as_py()) for text in batch.column(batch.num_columns - 1)]
+            results = [pa.array([row[i] for row in found], kind)
+                       for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *results], names=schema.names)
 
-    return docs.select(*keep, docs[text_col].alias("__text")).mapInPandas(run, schema)
+    return docs.select(*keep, docs[text_col].alias("__text")).mapInArrow(run, schema)

@@ -59,7 +59,8 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", depth: int = 3, min
     tokens = known.select(*_TEXT_KEY, "family", "line_no", "leaf", F.posexplode("tokens").alias("pos", "token"))
     constant = (tokens.select(*place, "family").distinct().groupBy(*place).agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_families).select(*place, F.lit(True).alias("constant")))
-    templates = (tokens.join(constant, place, "left")
+    # Looked up where the lines are, so that the tokens of a common line don't meet in one task.
+    templates = (tokens.join(bounded_broadcast(constant), place, "left")
                  .groupBy(*_TEXT_KEY, "family", "line_no", "leaf")
                  .agg(F.bit_xor(F.when(F.col("constant"), F.xxhash64("pos", "token")).otherwise(F.lit(0).cast("long")))
                       .alias("template"),

@@ -169,10 +169,10 @@ def fit_rates(predicted: DataFrame, targets: dict[str, float], total_tokens: flo
     return predicted.withColumn("rate", rate)
 
 
-def drawn_once(rates: DataFrame, keep: list[str], seed: int = 1) -> DataFrame:
-    """Rows drawn at least once: all with a rate of 1 or more, others with the rate as their probability.
+def left_out(rates: DataFrame, keep: list[str], seed: int = 1) -> DataFrame:
+    """Rows that a mix without repeats leaves out: each with one less its rate as the probability.
 
     The draw is a hash of ``keep``, so reruns choose the same rows.
     """
     place = F.xxhash64(F.lit(seed), *keep) / F.lit(2.0 ** 64) + 0.5
-    return rates.where(F.col("rate") > place).select(*keep)
+    return rates.where(F.col("rate") <= place).select(*keep)

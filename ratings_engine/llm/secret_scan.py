@@ -102,11 +102,9 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, keep: list[str], te
     Repeated rows and rows with null keys stay as they are.  Blobs that were
     not scanned yet have null spans.
     """
-    known = (ledger.where((F.col("rules_version") == rules_version) & (F.size("spans") > 0))
-             .select("blob", "spans"))
+    known = ledger.where(F.col("rules_version") == rules_version).select("blob", "spans")
     scanned = versions.select(F.struct(*keep).alias("kept"), blob_id(text_col).alias("blob"))
-    empty = F.array().cast(ledger.schema["spans"].dataType)
-    return scanned.join(known, "blob", "left").select("kept.*", F.coalesce("spans", empty).alias("spans"))
+    return scanned.join(known, "blob", "left").select("kept.*", "spans")
 
 
 def format_spans(spans: Column) -> Column:

@@ -70,6 +70,8 @@ def test_secrets_and_ledger(spark):
     got = {r.doc_id: r.s for r in findings_by_path(docs, ledger, ["doc_id"])
            .select("doc_id", format_spans(F.col("spans")).alias("s")).collect()}
     assert got == {0: "", 1: "assign:2:43,hex:11:43", 2: "assign:9:29", 3: "assign:2:43,hex:11:43"}
+    later = spark.createDataFrame([(9, "password=abcdefgh"), (10, None)], "doc_id long, text string")
+    assert {r.doc_id: r.spans for r in findings_by_path(later, ledger, ["doc_id"]).collect()} == {9: None, 10: []}
 
 
 def test_near_duplicates_equal_brute_force(spark):
@@ -122,7 +124,7 @@ def test_languages_on_held_out_texts(spark):
              "de": "der die und nicht mit einer auch nach werden über".split()}
     draw = random.Random(3)
     rows = [(i, " ".join(draw.choices(words[lang], k=60)), lang) for i, lang in enumerate(["en", "de"] * 60)]
-    docs = spark.createDataFrame([*rows, (200, None, "en"), (201, "123 !", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (200, None, "en"), (201, "123 !", None), (202, "½ ²", "en")], "doc_id long, text string, lang string")
     found = identify_languages(docs, fit_profiles(docs.where("doc_id < 60")), ["doc_id", "lang"]).collect()
     assert all(r.lang_pred == r.lang and r.accepted for r in found if r.doc_id < 200)
     assert {r.lang_pred for r in found if r.doc_id >= 200} == {"und"}
