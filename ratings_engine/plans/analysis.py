@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratings_engine.functions.grid import lambda_values
-from ratings_engine.operators import cross_validation, distribution, factors, model, ranking, recommend, split, tuning
+from ratings_engine.operators import cross_validation, distribution, factors, genres, model, ranking, recommend, split, tuning
 from ratings_engine.operators.joins import DEFAULT_BROADCAST_ROWS, attach_titles
 from ratings_engine.operators.metrics import rmse
 from ratings_engine.storage import write_intermediate
@@ -179,6 +179,29 @@ class RatingAnalysis:
         residuals = base.where("NOT is_test").select("user_id", "movie_id", (F.col("rating") - F.col("prediction")).alias("residual"))
         return factors.add_tastes(base, *factors.latent_factors(residuals))
 
+    def genre_taste_predictions(self) -> DataFrame:
+        """Test rows predicted by the final model plus each user's shrunk taste for the movie's genres."""
+        names = genres.genre_names(F.col("genres")).alias("names")
+        rows = write_intermediate(
+            self.final_model().transform(self.sets.select("user_id", "movie_id", "rating", "is_test"))
+            .join(self.movies.select("movie_id", "genres"), "movie_id", "left")
+            .select("user_id", "movie_id", "rating", "is_test", F.col("prediction").alias("base"), names), "base-predictions")
+        residuals = write_intermediate(genres.genre_residuals(rows.where("NOT is_test")), "genre-residuals")
+        tested = write_intermediate(genres.known_tastes(rows.where("is_test"), residuals), "tested-tastes")
+        lams = F.explode(F.array(*[F.lit(float(lam)) for lam in self.lams])).alias("lam")
+        error = F.col("rating") - F.col("base") - genres.mean_taste(F.col("lam"))
+        curve = write_intermediate(tested.select("*", lams).groupBy("lam").agg(F.sqrt(F.avg(error * error)).alias("rmse")), "loss-curve")
+        lam = F.lit(tuning.best_lambda(curve)[0]).cast("double")
+        write_intermediate(residuals.select("user_id", "genre", (F.col("s") / (F.col("n") + lam)).alias("taste"), "n"), "genre-tastes")
+        return tested.select("user_id", "movie_id", "rating", F.col("base").alias("base_prediction"),
+                             (F.col("base") + genres.mean_taste(lam)).alias("prediction"), lam.alias("lam"))
+
+    def predict_new_movies(self, catalogue: DataFrame) -> DataFrame:
+        """Catalogue movies without any usable rating, predicted from the genres of rated ones."""
+        weights = genres.genre_weights(self.movie_sums, catalogue, self.mu)
+        unrated = catalogue.select("movie_id", "title", "genres").join(self.sets.select("movie_id").distinct(), "movie_id", "left_anti")
+        return genres.predict_by_genres(unrated, weights, self.mu)
+
     def cross_validated_curve(self) -> DataFrame:
         """``lam, cv_rmse, test_rmse, is_chosen``: penalties judged inside train, with the honest error on test."""
         curve = write_intermediate(cross_validation.cross_validate(self.train, self.lams, seed=self.seed), "loss-curve")

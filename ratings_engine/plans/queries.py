@@ -10,10 +10,12 @@ ratings of ``clean_movie_ratings``; "train" and "test" are the two sides of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratings_engine.functions.grid import lambda_values
 from ratings_engine.operators import (
-    cleaning, cross_validation, distribution, genres, ingest, joins, listings, model, profile, sampling, split, upsert)
+    cleaning, cross_validation, distribution, genres, ingest, joins, listings, model, profile, sampling, similarity, split,
+    upsert)
 from ratings_engine.operators.metrics import batch_errors, rmse
 from ratings_engine.plans.analysis import RatingAnalysis
 from ratings_engine.plans.rating_store import run_refresh
@@ -355,6 +357,22 @@ def evaluate_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).evaluate_recommendations()
 
 
+def genre_taste_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis(spark, tables_dir).genre_taste_predictions()
+
+
+def predict_new_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis(spark, tables_dir).predict_new_movies(write_intermediate(upsert_movie_catalogue(spark, tables_dir), "catalogue"))
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar movies of every movie, written as a table."""
+    found = similarity.similar_movies(stored_ratings(spark, tables_dir))
+    titles = read_table(spark, tables_dir, "movies").select(F.col("movie_id").alias("similar_movie_id"), "title")
+    return write_intermediate(found.join(titles, "similar_movie_id", "left").select(
+        "movie_id", "place", "similar_movie_id", "title", "n_common", "similarity"), "similar-movies")
+
+
 def shrinkage_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).shrinkage_comparison()
 

@@ -540,6 +540,35 @@ QUALIFY row_number() OVER (PARTITION BY user_id, coalesce(first_id, u.movie_id)
                            ORDER BY rated_at DESC, loaded_at DESC, rating DESC, u.movie_id) = 1"""
 
 # Streams end in the same state as their batch counterparts.
+SIMILAR_MOVIES_SQL = _with(_USABLE) + """
+, centred AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS d FROM usable),
+norms AS (SELECT movie_id, sum(d * d) AS q FROM centred GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS n_common, sum(a.d * b.d) AS products
+  FROM centred a JOIN centred b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+scored AS (
+  SELECT p.*, products / sqrt(x.q * y.q) * n_common / (n_common + 10) AS similarity
+  FROM pairs p JOIN norms x ON x.movie_id = p.movie_id JOIN norms y ON y.movie_id = similar_movie_id WHERE x.q > 0 AND y.q > 0),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_movie_id) AS place
+  FROM scored WHERE round(similarity, 9) > 0)
+SELECT p.movie_id, CAST(place AS INTEGER) AS place, similar_movie_id, title, n_common, similarity
+FROM placed p LEFT JOIN movies m ON m.movie_id = similar_movie_id WHERE place <= 5"""
+
+GENRE_TASTE_PREDICTIONS_SQL = _with(_USABLE, "\nbase AS (SELECT user_id, movie_id, rating, rated_at FROM usable)", _SPLIT, _GENRES) + """
+, based AS (
+  SELECT s.user_id, s.movie_id, s.rating, is_test, mu + bi + user_effect AS b
+  FROM sets s LEFT JOIN reg_ij USING (movie_id) LEFT JOIN reg_u USING (user_id), mu),
+with_genre AS (SELECT based.*, coalesce(genre, '') AS genre FROM based LEFT JOIN genres USING (movie_id)),
+sums AS (SELECT user_id, genre, sum(rating - b) AS s, count(*) AS n FROM with_genre WHERE NOT is_test GROUP BY ALL),
+tried AS (
+  SELECT t.user_id, t.movie_id, t.rating, t.b, k / 4.0::DOUBLE AS lam, t.b + avg(coalesce(s / (n + k / 4.0::DOUBLE), 0)) AS prediction
+  FROM with_genre t LEFT JOIN sums USING (user_id, genre), range(41) r(k) WHERE is_test
+  GROUP BY t.user_id, t.movie_id, t.rating, t.b, k),
+curve AS (SELECT lam, sqrt(avg(power(rating - prediction, 2))) AS rmse FROM tried GROUP BY lam)
+SELECT user_id, movie_id, rating, b AS base_prediction, prediction, lam FROM tried
+WHERE lam = (SELECT min(lam) FROM curve WHERE rmse <= (SELECT min(rmse) FROM curve) * (1 + 1e-12))"""
+
 STREAM_INGEST_RATING_LINES_SQL = INGEST_RATING_LINES_SQL
 STREAM_LATEST_RATINGS_SQL = CLEAN_MOVIE_RATINGS_SQL
 STREAM_MOVIE_RATING_COUNTS_SQL = MOVIE_RATING_STATS_SQL
