@@ -4,16 +4,20 @@ Ratings are dealt into folds, and each fold is predicted by a model fitted on
 others: all others in a cross-validation, the earlier ones in a backtest over
 time.  A movie's sums over the fitting rows are sums of its sums per fold, so
 one table with a row per movie serves all folds.  User effects and errors then
-come from one aggregation per user and fold: with ``e = r - mu - b_i`` for every
-row, the user effect is ``b_u = sum(e) / (n + lam)`` over the fitting rows, and
-the squared error of the fold's ``m`` rows is ``sum(e^2) - 2 b_u sum(e) + m b_u^2``.
+come from one pass over the ratings in order of users: with ``e = r - mu - b_i``
+for every row, the user effect is ``b_u = sum(e) / (n + lam)`` over the fitting
+rows, and the squared error of the fold's ``m`` rows is
+``sum(e^2) - 2 b_u sum(e) + m b_u^2``.  A user's sums for all folds and penalties
+exist only while that user's rows are read, so what is shuffled is each rating
+once with its movie's sums per fold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +26,8 @@ from ratings_engine.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broad
 from ratings_engine.operators.tuning import best_lambda_of
 from ratings_engine.storage import write_intermediate
 
-#: Penalties per aggregation, three sums each, to stay within generated-code limits.
-BATCH = 14
+#: Ratings whose errors are computed at once, for all folds and penalties.
+SLICE = 1000
 
 
 def hashed_fold(seed: int, folds: int) -> Column:
@@ -31,23 +35,76 @@ def hashed_fold(seed: int, folds: int) -> Column:
     return F.conv(F.substring(draw_key(seed, "user_id", "movie_id"), 25, 8), 16, 10).cast("long") % folds
 
 
-def _fitting_sums(rows: DataFrame, fitting: dict[int, list[int]]) -> DataFrame:
-    """Per movie an array over the predicted folds: ``mu``, ``n_fit`` and ``s_fit = sum(r - mu)`` of its fitting rows."""
-    folds = sorted({f for f in fitting} | {g for others in fitting.values() for g in others})
-    sums = []
-    for f in folds:
-        inside = F.col("fold") == f
-        sums += [F.sum(F.when(inside, F.col("rating")).otherwise(0.0)).alias(f"r_{f}"), F.count_if(inside).alias(f"n_{f}")]
-    movies = write_intermediate(rows.groupBy("movie_id").agg(*sums), "fold-sums")
-    total = movies.agg(*[F.sum(c).alias(c) for c in movies.columns if c != "movie_id"]).first()
-    entries = []
-    for f, others in fitting.items():
-        n_all = sum(total[f"n_{g}"] or 0 for g in others)
-        mu = F.lit(sum(total[f"r_{g}"] for g in others) / n_all if n_all else None).cast("double")
-        n, r = (sum((F.col(f"{c}_{g}") for g in others), F.lit(zero)) for c, zero in (("n", 0), ("r", 0.0)))
-        entries.append(F.struct(F.lit(f).cast("long").alias("held_fold"), mu.alias("mu"), n.cast("long").alias("n_fit"),
-                                (r - n * mu).alias("s_fit")))
-    return bounded_broadcast(movies.select("movie_id", F.array(*entries).alias("fits")), DEFAULT_BROADCAST_ROWS // len(folds))
+def _fold_sums(rows: DataFrame, folds: Sequence[int]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Per movie the array ``sums``: its rating sum for each fold, then its rating count for each; and the totals of both."""
+    names = [f"r_{k}" for k in range(len(folds))] + [f"n_{k}" for k in range(len(folds))]
+    inside = [F.col("fold") == fold for fold in folds]
+    sums = [F.sum(F.when(i, F.col("rating")).otherwise(0.0)) for i in inside] + [F.count_if(i).cast("double") for i in inside]
+    movies = write_intermediate(rows.groupBy("movie_id").agg(*[s.alias(n) for s, n in zip(sums, names)]), "fold-sums")
+    total = np.array([x or 0.0 for x in movies.agg(*[F.sum(n) for n in names]).first()])
+    table = bounded_broadcast(movies.select("movie_id", F.array(*names).alias("sums")), DEFAULT_BROADCAST_ROWS // len(folds))
+    return table, total[:len(folds)], total[len(folds):]
+
+
+def _error_sums(held: np.ndarray, uses: np.ndarray, mu: np.ndarray, lams: np.ndarray) -> Callable[[Iterator], Iterator]:
+    """A pass over ratings in order of users that sums the errors per predicted fold and penalty.
+
+    ``held`` and ``uses`` tell per predicted fold and fold whether its ratings are predicted and whether they are fitted on.
+    """
+    n_held, n_folds = uses.shape
+
+    def errors(sums: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """``n_scored, mean_sse`` and the squared error for each penalty, per predicted fold, from sums of users in these folds."""
+        n, m = sums[:, :1], sums[:, 1:2]
+        fit, inside, squares = np.split(sums[:, 3:], 3, axis=1)
+        b = fit / (np.maximum(n, 1.0) + lams)
+        found = np.hstack([sums[:, 1:3], squares - 2 * b * inside + m * b * b]) * ((n > 0) & (m > 0))
+        return (place == np.arange(n_held)[:, None]).astype(float) @ found
+
+    def user_sums(user: np.ndarray, starts: np.ndarray, fold: np.ndarray, rating: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """User, predicted fold and the sums n, m, mean_sse, then for each penalty sum(e) fitted, sum(e) and sum(e^2) predicted."""
+        n_fit = sums[:, n_folds:] @ uses.T
+        s_fit = sums[:, :n_folds] @ uses.T - n_fit * mu
+        fitted, predicted = uses.T[fold] * (n_fit > 0), held.T[fold] * (n_fit > 0)
+        # Users with nothing to fit on or to predict are left out, but for the first and the last, who may have more rows elsewhere.
+        scored = (np.add.reduceat(fitted, starts) > 0) & (np.add.reduceat(predicted, starts) > 0)
+        scored[[0, -1]] = True
+        row, place = np.nonzero((fitted + predicted > 0) & scored[user])
+        order = np.lexsort((place, user[row]))
+        row, place = row[order], place[order]
+        inside, plain = predicted[row, place][:, None], (rating[row] - mu[place])[:, None]
+        e = plain - s_fit[row, place][:, None] / (n_fit[row, place][:, None] + lams)
+        parts = np.hstack([1 - inside, inside, plain * plain * inside, e * (1 - inside), e * inside, e * e * inside])
+        first = np.flatnonzero(np.diff(user[row] * n_held + place, prepend=-1))
+        return user[row[first]], place[first], np.add.reduceat(parts, first) if len(first) else parts
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, every = np.zeros((n_held, 2 + len(lams))), np.arange(n_held)
+        last, last_sums = None, np.zeros((n_held, 3 + 3 * len(lams)))
+        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, whole.num_rows, SLICE)):
+            ids, fold, rating, sums = batch.columns
+            keys = np.column_stack([ids.is_null().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()])
+            new = np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)]
+            number = np.cumsum(new) - 1
+            user, place, found = user_sums(number, np.flatnonzero(new), fold.to_numpy(), rating.to_numpy(),
+                                           sums.flatten().to_numpy().reshape(len(keys), -1))
+            if last is not None and (keys[0] != last).any():
+                total += errors(last_sums, every)
+                last_sums = np.zeros_like(last_sums)
+            last_sums[place[user == 0]] += found[user == 0]
+            if number[-1]:
+                between = (user > 0) & (user < number[-1])
+                total += errors(last_sums, every) + errors(found[between], place[between])
+                last_sums = np.zeros_like(last_sums)
+                last_sums[place[user == number[-1]]] = found[user == number[-1]]
+            last = keys[-1]  # this user's other rows may follow
+        total += errors(last_sums, every)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(every, len(lams))), pa.array(np.tile(lams, n_held)),
+             *(pa.array(np.repeat(total[:, k], len(lams))) for k in (0, 1)), pa.array(total[:, 2:].ravel())],
+            names=["place", "lam", "n_scored", "mean_sse", "sse"])
+
+    return run
 
 
 def fold_errors(rows: DataFrame, fitting: dict[int, list[int]], lams: Sequence[float]) -> DataFrame:
@@ -57,28 +114,19 @@ def fold_errors(rows: DataFrame, fitting: dict[int, list[int]], lams: Sequence[f
     user and its movie both occur in the fitting rows.  ``mean_sse`` is the
     squared error of the fitting rows' mean.  Folds without scored rows are left out.
     """
-    fits = _fitting_sums(rows, fitting)
-    held = F.col("fold") == F.col("held_fold")
-    uses = F.create_map(*[x for f, others in fitting.items() for x in (F.lit(f).cast("long"), F.array(*map(F.lit, others)).cast("array<long>"))])
-    # Narrow rows are dealt out by user once; all folds and penalties are then summed where they are.
-    every = (rows.select("user_id", "movie_id", "rating", F.col("fold").cast("long").alias("fold")).repartition("user_id")
-             .join(fits, "movie_id").select("user_id", "rating", "fold", F.inline("fits")).where("n_fit > 0")
-             .where(held | F.array_contains(F.element_at(uses, F.col("held_fold")), F.col("fold"))))
-    every = every.select("user_id", "held_fold", "n_fit", "s_fit", held.alias("held"), (F.col("rating") - F.col("mu")).alias("plain"))
-    parts = []
-    for start in range(0, len(lams), BATCH):
-        chunk = [float(lam) for lam in lams[start:start + BATCH]]
-        sums = ["count_if(NOT held) AS n", "count_if(held) AS m", "sum(if(held, plain * plain, 0D)) AS mean_sse"]
-        errors = ["sum(m) AS n_scored", "sum(mean_sse) AS mean_sse"]
-        for k, lam in enumerate(chunk):
-            e, b = f"(plain - s_fit / (n_fit + {lam}D))", f"(fit_{k} / (n + {lam}D))"
-            sums += [f"sum(if(held, 0D, {e})) AS fit_{k}", f"sum(if(held, {e}, 0D)) AS in_{k}", f"sum(if(held, {e} * {e}, 0D)) AS sq_{k}"]
-            errors.append(f"sum(sq_{k} - 2 * {b} * in_{k} + m * {b} * {b}) AS sse_{k}")
-        users = every.groupBy("user_id", "held_fold").agg(*map(F.expr, sums)).where("n > 0 AND m > 0")
-        curve = ", ".join(f"struct({lam}D AS lam, greatest(sse_{k}, 0D) AS sse)" for k, lam in enumerate(chunk))
-        parts.append(users.groupBy("held_fold").agg(*map(F.expr, errors))
-                     .select("held_fold", "n_scored", "mean_sse", F.expr(f"inline(array({curve}))")))
-    return reduce(DataFrame.unionByName, parts)
+    folds = sorted({f for f in fitting} | {g for others in fitting.values() for g in others})
+    movies, ratings, counts = _fold_sums(rows, folds)
+    held = np.array([[f == g for g in folds] for f in fitting], float)
+    uses = np.array([[g in others for g in folds] for others in fitting.values()], float)
+    mu = uses @ ratings / np.maximum(uses @ counts, 1.0)
+    place = F.array_position(F.array(*[F.lit(f).cast("long") for f in folds]), F.col("fold").cast("long")) - 1
+    by_user = (rows.select("user_id", "movie_id", "rating", place.alias("place")).where("place >= 0").join(movies, "movie_id")
+               .select("user_id", "place", "rating", "sums").repartition("user_id").sortWithinPartitions("user_id"))
+    parts = by_user.mapInArrow(_error_sums(held, uses, mu, np.array(lams, float)),
+                               "place long, lam double, n_scored double, mean_sse double, sse double")
+    return (parts.groupBy("place", "lam").agg(*[F.sum(c).alias(c) for c in ("n_scored", "sse", "mean_sse")]).where("n_scored > 0")
+            .select(F.get(F.array(*[F.lit(f).cast("long") for f in fitting]), F.col("place").cast("int")).alias("held_fold"), "lam",
+                    F.col("n_scored").cast("long").alias("n_scored"), F.greatest("sse", F.lit(0.0)).alias("sse"), "mean_sse"))
 
 
 def cross_validate(train: DataFrame, lams: Sequence[float], folds: int = 10, seed: int = 1) -> DataFrame:
