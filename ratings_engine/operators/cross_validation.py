@@ -146,7 +146,7 @@ def backtest(ratings: DataFrame, lams: Sequence[float]) -> DataFrame:
     while there are none.
     """
     spark = ratings.sparkSession
-    rows = ratings.select("user_id", "movie_id", "rating", F.year("rated_at").cast("long").alias("fold"))
+    rows = write_intermediate(ratings.select("user_id", "movie_id", "rating", F.year("rated_at").cast("long").alias("fold")), "dated-ratings")
     counts = {r.fold: r["count"] for r in rows.groupBy("fold").count().orderBy("fold").collect()}
     years = list(counts)
     schema = "year int, n_ratings long, n_scored long, lam double, rmse double, mean_rmse double"
