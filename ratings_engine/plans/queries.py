@@ -422,7 +422,7 @@ def stream_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_movie_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-movie-counts")
     source, glob = stream_location(spark, tables_dir, "movie_ratings")
-    movie_counts.movie_count_stream(spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob)
+    movie_counts.movie_count_stream(spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob, files_per_trigger=None)
     return movie_counts.read_movie_counts(spark, f"{work}/out")
 
 

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -33,6 +34,17 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         raise
 
 
+def arriving_files(spark: SparkSession, schema: T.StructType, files_per_trigger: int | None) -> DataStreamReader:
+    """A reader whose micro-batches take so many files at most; None takes all that are present.
+
+    A micro-batch costs the same few jobs for one file as for a thousand, and the
+    streams that keep tables read them anew each time.  So a backlog is caught up
+    with in one batch, in time that grows with the backlog and not with its square.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader if files_per_trigger is None else reader.option("maxFilesPerTrigger", files_per_trigger)
+
+
 def run(query_writer, checkpoint: str, available_now: bool = True, name: str | None = None):
     """Starts a stream; with ``available_now`` processes everything present, then stops."""
     writer = query_writer.option("checkpointLocation", checkpoint)

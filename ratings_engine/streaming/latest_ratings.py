@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratings_engine.functions.scale import is_half_star, is_off_scale
 from ratings_engine.operators.cleaning import latest_per_key
 from ratings_engine.schemas import MOVIE_RATINGS
-from ratings_engine.streaming.changelog import epoch_writer, read_epochs, run
+from ratings_engine.streaming.changelog import arriving_files, epoch_writer, read_epochs, run
 from ratings_engine.streaming.kept_table import KeptTable
 
 ORDER = ["rated_at", "loaded_at", "rating"]
@@ -28,15 +28,15 @@ def current_ratings(spark: SparkSession, out_dir: str) -> KeptTable:
 
 
 def rating_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                  files_per_trigger: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(MOVIE_RATINGS).option("maxFilesPerTrigger", files_per_trigger)
+                  files_per_trigger: int | None = 1) -> DataFrame:
+    reader = arriving_files(spark, MOVIE_RATINGS, files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source_dir)
 
 
 def latest_rating_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                         file_glob: str | None = None, available_now: bool = True, files_per_trigger: int = 1):
+                         file_glob: str | None = None, available_now: bool = True, files_per_trigger: int | None = 1):
     """Runs the upsert stream; ratings are kept in ``out_dir/current``, invalid rows go to ``out_dir/invalid``."""
     rows = rating_stream(spark, source_dir, file_glob, files_per_trigger)
 

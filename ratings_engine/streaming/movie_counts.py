@@ -36,7 +36,7 @@ def rating_changes(new: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def movie_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                       file_glob: str | None = None, available_now: bool = True, files_per_trigger: int = 1):
+                       file_glob: str | None = None, available_now: bool = True, files_per_trigger: int | None = 1):
     """Keeps the current ratings in ``out_dir/current`` and the totals per movie in ``out_dir/totals``."""
     def add(batch: DataFrame, epoch: int) -> None:
         current = current_ratings(batch.sparkSession, out_dir)

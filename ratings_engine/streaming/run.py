@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None):
     parser.add_argument("--movies", help="folder holding the movies table (catalogue stream)")
     parser.add_argument("--once", action="store_true", help="process the present files, then stop")
     parser.add_argument("--local", type=int, default=0, help="run on a local session with this many cores")
-    parser.add_argument("--files-per-batch", type=int, default=1, help="arrived files that one micro-batch takes at most")
+    parser.add_argument("--files-per-batch", type=int, help="arrived files that one micro-batch takes at most (default: all)")
     args = parser.parse_args(argv)
     if args.stream == "catalogue" and not args.movies:
         parser.error("the catalogue stream needs --movies")
