@@ -415,7 +415,7 @@ def stream_ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-latest-ratings")
     source, glob = stream_location(spark, tables_dir, "movie_ratings")
-    latest_ratings.latest_rating_stream(spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob)
+    latest_ratings.latest_rating_stream(spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob, files_per_trigger=None)
     return latest_ratings.read_latest(spark, f"{work}/out")
 
 
