@@ -408,7 +408,7 @@ def stream_ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFram
     work = scratch_path(spark, "stream-rating-lines")
     source, glob = stream_location(spark, tables_dir, "rating_lines")
     rating_line_stream.ingest_rating_line_stream(
-        spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob)
+        spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob, files_per_trigger=None)
     return rating_line_stream.read_ingested(spark, f"{work}/out")
 
 
@@ -430,5 +430,5 @@ def stream_upsert_movie_catalogue(spark: SparkSession, tables_dir: str) -> DataF
     work = scratch_path(spark, "stream-catalogue")
     source, glob = stream_location(spark, tables_dir, "movie_lines")
     catalogue.catalogue_update_stream(spark, read_table(spark, tables_dir, "movies"), source, f"{work}/out", f"{work}/checkpoint",
-                                      file_glob=glob)
+                                      file_glob=glob, files_per_trigger=None)
     return catalogue.read_catalogue(spark, f"{work}/out")

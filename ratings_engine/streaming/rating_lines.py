@@ -9,13 +9,12 @@ in exactly one of the two outputs, once.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ratings_engine.operators import ingest
 from ratings_engine.schemas import RAW_LINES
-from ratings_engine.streaming.changelog import epoch_writer, read_epochs, run
+from ratings_engine.streaming.changelog import arriving_files, epoch_writer, read_epochs, run
 
 RATINGS_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -29,27 +28,23 @@ REJECTS_SCHEMA = T.StructType([
 
 
 def line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                files_per_trigger: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(RAW_LINES).option("maxFilesPerTrigger", files_per_trigger)
+                files_per_trigger: int | None = 1) -> DataFrame:
+    reader = arriving_files(spark, RAW_LINES, files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source_dir)
 
 
 def ingest_rating_line_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                              file_glob: str | None = None, available_now: bool = True, files_per_trigger: int = 1):
+                              file_glob: str | None = None, available_now: bool = True, files_per_trigger: int | None = 1):
     """Runs the ingest stream; typed rows go to ``out_dir/ratings``, rejects to ``out_dir/rejects``."""
     write_ratings = epoch_writer(f"{out_dir}/ratings")
     write_rejects = epoch_writer(f"{out_dir}/rejects")
 
     def per_batch(lines: DataFrame, epoch_id: int) -> None:
-        # Both outputs read the same micro-batch; cache it so the files are read once.
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_ratings(ingest.ingest_rating_lines(lines), epoch_id)
-            write_rejects(ingest.rating_line_rejects(lines), epoch_id)
-        finally:
-            lines.unpersist()
+        # Each output reads the files itself: a batch can be a large backlog, too much to keep in memory.
+        write_ratings(ingest.ingest_rating_lines(lines), epoch_id)
+        write_rejects(ingest.rating_line_rejects(lines), epoch_id)
 
     stream = line_stream(spark, source_dir, file_glob, files_per_trigger)
     return run(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ratings_engine.operators import cleaning, ingest, profile, upsert
+from ratings_engine.plans import queries
 from ratings_engine.schemas import MOVIES
 from ratings_engine.streaming import catalogue, kept_table, latest_ratings, movie_counts
 from ratings_engine.streaming import rating_lines as line_stream
@@ -148,3 +149,21 @@ def test_snapshots_and_replays_leave_the_counts_right(spark, tmp_path, monkeypat
     want = profile.movie_rating_stats(cleaning.clean_ratings(spark.read.parquet(str(src))))
     assert _rows(movie_counts.read_movie_counts(spark, str(out))) == _rows(want)
     assert _rows(latest_ratings.read_latest(spark, str(out))) == _rows(cleaning.clean_ratings(spark.read.parquet(str(src))))
+
+
+def test_a_backlog_is_caught_up_with_in_one_batch(spark, tmp_path):
+    source, lines = tmp_path / "tables", tmp_path / "tables" / "rating_lines.parquet"
+    ratings = source / "movie_ratings.parquet"
+    lines.mkdir(parents=True)
+    ratings.mkdir()
+    for i, row in enumerate([*FIRST, *SECOND]):
+        _write(ratings / f"r-{i:03d}.parquet", [row], RATINGS, i)
+        _write(lines / f"l-{i:03d}.parquet", [("a", i, f"{i + 1}::2::3.5::1000000000")], LINES, i)
+    before = {p.name for p in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir()}
+    want = cleaning.clean_ratings(spark.read.parquet(str(ratings)))
+    assert _rows(queries.stream_latest_ratings(spark, str(source))) == _rows(want)
+    assert _rows(queries.stream_movie_rating_counts(spark, str(source))) == _rows(profile.movie_rating_stats(want))
+    assert queries.stream_ingest_rating_lines(spark, str(source)).count() == len(FIRST) + len(SECOND)
+    made = [p for p in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir() if p.name not in before]
+    commits = [c.name for p in made for c in p.rglob("commits/*") if c.name.isdigit()]
+    assert commits == ["0"] * 4  # ratings, invalid ratings, counts and lines
