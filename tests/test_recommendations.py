@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ratings_engine.operators import factors, recommend
+from ratings_engine.operators import factors, recommend, similarity
 from ratings_engine.operators.genres import genre_names
 from ratings_engine.operators.metrics import batch_errors
 from ratings_engine.operators.model import BiasModel
@@ -66,3 +66,10 @@ def test_genre_names(spark):
     texts = ["A|B|A", "", None, "||", " a|A", "(no genres listed)"]
     got = spark.createDataFrame([(t,) for t in texts], "g string").select(genre_names(F.col("g")).alias("n")).collect()
     assert [r.n for r in got] == [["A", "B"], [""], [""], [""], [" a", "A"], ["(no genres listed)"]]
+
+
+def test_pairs_of_movies_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
+    rows = spark.createDataFrame([(u, m, 1.0 + (u * m) % 5) for u in range(20) for m in range(10)], "user_id long, movie_id long, rating double")
+    plan = similarity.similar_movies(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [user_id" in plan and "], 10" in plan  # 20 users with 45 pairs each
