@@ -68,6 +68,19 @@ def test_genre_names(spark):
     assert [r.n for r in got] == [["A", "B"], [""], [""], [""], [" a", "A"], ["(no genres listed)"]]
 
 
+def test_solver_has_a_block_per_core_however_many_shuffle_partitions(spark, monkeypatch):
+    asked, partitions = {}, spark.conf.get("spark.sql.shuffle.partitions")
+    solver = factors.ALS
+    monkeypatch.setattr(factors, "ALS", lambda **settings: asked.update(settings) or solver(**settings))
+    rows = spark.createDataFrame([(u, m, float(u - m)) for u in range(6) for m in range(6)], "user_id long, movie_id long, residual double")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        factors.latent_factors(rows, iterations=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert asked["numUserBlocks"] == asked["numItemBlocks"] == spark.sparkContext.defaultParallelism
+
+
 def test_pairs_of_movies_are_dealt_out_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
     rows = spark.createDataFrame([(u, m, 1.0 + (u * m) % 5) for u in range(20) for m in range(10)], "user_id long, movie_id long, rating double")
