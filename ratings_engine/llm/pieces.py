@@ -10,7 +10,9 @@ before it are final and are written out.
 
 No piece of the vocabularies in question continues past a word into the next
 space, hence every space run starts a new segment where all paths meet.
-Segments repeat a lot, so their ids are kept in a bounded memo.
+Segments repeat a lot, so many texts are encoded together and each distinct
+segment of theirs is searched once.  This goes in alphabetical order, for then
+a small memo of the ids of beginnings serves the segments that begin alike.
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPACE = "▁"  # how the vocabulary writes a space
 _WORD_START = re.compile(r"(?<=[^ ]) ")
+#: Bytes of text that are encoded together: enough for most segments to repeat, and small beside a batch.
+TOGETHER = 8_000_000
 
 
 def read_model(path: str) -> bytes:
@@ -50,6 +55,13 @@ def pre_tokens(text: str) -> list[str]:
     return text.split(" ")
 
 
+def _pre_tokens_of_all(texts: pa.Array) -> pa.ListArray:
+    """``pre_tokens`` of each text; no text may be empty."""
+    texts = pc.replace_substring(texts, SPACE, " ")
+    # No text holds the vocabulary's space sign any more, so it can mark the cuts.
+    return pc.split_pattern(pc.replace_substring_regex(texts, "([^ ]) ", rf"\1{SPACE}"), SPACE)
+
+
 class PieceCodec:
     """Encodes and decodes with the vocabulary of one SentencePiece BPE model with byte fallback."""
 
@@ -60,14 +72,14 @@ class PieceCodec:
         self.id_of: dict[str, int] = {}
         self.score: dict[str, float] = {}
         for i in range(sp.get_piece_size()):
-            piece = sp.id_to_piece(i)
+            piece = sp.id_to_piece(i).replace(SPACE, " ")
             special = sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)
             if sp.is_byte(i):
                 self.byte_of[i] = int(piece[3:5], 16)
             elif not special:
                 self.id_of[piece] = i
                 self.score[piece] = sp.get_score(i)
-            self.text_of.append(None if special or sp.is_byte(i) else piece.replace(SPACE, " "))
+            self.text_of.append(None if special or sp.is_byte(i) else piece)
         self.byte_id = {b: i for i, b in self.byte_of.items()}
         self.longest = max(map(len, self.id_of))
         sizes: dict[str, set[int]] = {}
@@ -76,9 +88,8 @@ class PieceCodec:
                 sizes.setdefault(piece[-2:], {1}).add(len(piece))
         #: Lengths of the pieces that end in these two characters, longest first.
         self.sizes = {end: tuple(sorted(found, reverse=True)) for end, found in sizes.items()}
-        self.memo_size = memo_size
-        self._joins: dict[tuple[str, str], bool] = {}
-        self._segments: dict[str, tuple[int, ...]] = {}
+        self._fits = lru_cache(memo_size)(self._fits)
+        self._short_ids = lru_cache(10_000)(self._short_ids)  # many times the beginnings of one short segment
 
     def _merge(self, text: str) -> list[str]:
         """Plain BPE of a short text: join the neighbours with the best score, leftmost first."""
@@ -94,19 +105,25 @@ class PieceCodec:
 
     def _fits(self, before: str, piece: str) -> bool:
         """Whether ``piece`` may follow ``before`` ("" at the start of a segment)."""
-        key = (before, piece)
-        known = self._joins.get(key)
-        if known is None:
-            known = self._merge(before + piece) == ([before, piece] if before else [piece])
-            if len(self._joins) >= self.memo_size:
-                self._joins.clear()
-            self._joins[key] = known
-        return known
+        return self._merge(before + piece) == ([before, piece] if before else [piece])
 
     def _ids(self, piece: str) -> list[int]:
         known = self.id_of.get(piece)
         return [known] if known is not None else [self.byte_id[b] for b in piece.encode("utf-8")]
 
+    def _short_ids(self, text: str) -> tuple[int, ...]:
+        """Ids of a short segment or the beginning of one: those of the text before its last piece, and that piece."""
+        if not text:
+            return ()
+        for size in self.sizes.get(text[-2:], (1,)):
+            piece = text[-size:]
+            if piece in self.id_of:
+                before = self._short_ids(text[:-size])
+                # Bytes stand for a character that is in no piece, so what follows them starts anew.
+                if self._fits(self.text_of[before[-1]] or "" if before else "", piece):
+                    return *before, self.id_of[piece]
+        return *self._short_ids(text[:-1]), *self._ids(text[-1])
+
     def _last_piece(self, segment: str, end: int, last: dict[int, str]) -> str | None:
         """The piece in which the encoding of ``segment[:end]`` ends, from the kept positions in ``last``."""
         known = last.get(end)
@@ -126,8 +143,7 @@ class PieceCodec:
         """Ids of a segment in batches, each as soon as no later character can change it."""
         last = {0: ""}  # position: the piece that ends there, for positions that can still matter
         done, n, reach = 0, len(segment), self.longest
-        # Within one window only the positions on the way back from its end are looked at.
-        for end in range(min(n, 4 * reach), n + 1) if n <= 4 * reach else range(1, n + 1):
+        for end in range(1, n + 1):
             self._last_piece(segment, end, last)
             if end == n or end - done > 4 * reach:
                 heads = {end} if end == n else set(range(end - reach + 1, end + 1))
@@ -146,21 +162,31 @@ class PieceCodec:
                     last = {k: v for k, v in last.items() if k >= done}
 
     def segment_ids(self, pre_token: str) -> tuple[int, ...]:
-        known = self._segments.get(pre_token)
-        if known is None:
-            known = tuple(chain.from_iterable(self.stream(SPACE + pre_token.replace(" ", SPACE))))
-            if len(self._segments) >= self.memo_size:
-                self._segments.clear()
-            if len(pre_token) <= 64:
-                self._segments[pre_token] = known
-        return known
+        segment = " " + pre_token
+        if len(segment) <= 4 * self.longest:  # within one window
+            return self._short_ids(segment)
+        return tuple(chain.from_iterable(self.stream(segment)))
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; none for null and empty texts."""
+        filled = pc.fill_null(pc.greater(pc.binary_length(texts), 0), False)
+        words = _pre_tokens_of_all(texts.filter(filled))
+        places = words.flatten().dictionary_encode()
+        order = pc.sort_indices(places.dictionary)
+        found = [self.segment_ids(w.as_py()) for w in places.dictionary.take(order)]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(found), np.int32, ends[-1]))
+        ids = ids.take(pc.sort_indices(order).take(places.indices))
+        n_words = np.zeros(len(texts) + 1, np.int64)
+        n_words[1:][filled.to_numpy(zero_copy_only=False)] = pc.list_value_length(words)
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(np.cumsum(n_words))), ids.values)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.segment_ids, pre_tokens(text))), np.int32)
+        return self.encode_all(pa.array([text], pa.string())).values.to_numpy()
 
     def decode(self, ids) -> str:
         """The text of the ids; bytes that are not valid UTF-8 become U+FFFD."""
-        pieces = [self.text_of[i] for i in ids]
+        pieces = list(map(self.text_of.__getitem__, ids))
         out, pending = ([], bytearray()) if None in pieces else (pieces, b"")
         for i, piece in zip(ids, pieces) if out is not pieces else ():
             if piece is not None:
@@ -203,20 +229,16 @@ def encode_texts(docs: DataFrame, model: bytes, keep: list[str], text_col: str =
 
     def run(batches):
         codec = codec_for(model)
-        for batch in batches:
-            encoded, same = [], []
-            for value in batch.column(batch.num_columns - 1):  # one text at a time is a Python string
-                text = value.as_py() or ""
-                encoded.append(codec.encode(text))
-                if verify_col:
-                    same.append(codec.decode(encoded[-1].tolist()) == text)
-            offsets = np.zeros(len(encoded) + 1, np.int32)
-            np.cumsum([len(e) for e in encoded], out=offsets[1:])
-            values = np.concatenate(encoded) if encoded else np.zeros(0, np.int32)
-            results = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
-            if verify_col:
-                results.append(pa.array(same, pa.bool_()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *results], names=schema.names)
+        for whole in batches:
+            rows = max(1, whole.num_rows * TOGETHER // max(1, whole.nbytes))
+            for batch in (whole.slice(at, rows) for at in range(0, whole.num_rows, rows)):
+                texts = batch.column(batch.num_columns - 1)
+                results = [codec.encode_all(texts)]
+                if verify_col:  # one text at a time is a Python string
+                    same = [codec.decode(ids.values.to_numpy().tolist()) == (text.as_py() or "")
+                            for ids, text in zip(results[0], texts)]
+                    results.append(pa.array(same, pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *results], names=schema.names)
 
     return docs.select(*keep, docs[text_col].alias("__text")).mapInArrow(run, schema)
 

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -61,6 +62,25 @@ def test_ids_round_trip_and_counts(spark, odd, model):
     assert count_tokens(empty(spark), model, ["doc_id"]).count() == 0
 
 
+def test_each_distinct_word_is_searched_once(model):
+    codec, library = PieceCodec(model, memo_size=10), sentencepiece.SentencePieceProcessor(model_proto=model)
+    draw, searched, search = random.Random(5), [], codec.segment_ids
+    codec.segment_ids = lambda word: searched.append(word) or search(word)
+    words = [f"é{i}ing" for i in range(300)]
+    texts = [*ODD, *(" ".join(draw.sample(words, 300)) for _ in range(40)), ""]
+    assert codec.encode_all(pa.array(texts)[5:]).to_pylist() == [library.encode(t) for t in texts[5:]]
+    assert len(searched) == len(set(searched)) and set(words) < set(searched)
+
+
+def test_large_texts_are_encoded_in_parts(spark, model):
+    text = "the  word é " * 300_000
+    docs = spark.createDataFrame([(i, text[:-i or None]) for i in range(4)], "doc_id long, text string").coalesce(1)
+    n_ids = F.size("ids").alias("n_ids")
+    got = encode_texts(docs, model, ["doc_id"], verify_col="same").select("doc_id", n_ids, "same").collect()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert sorted(map(tuple, got)) == [(i, len(library.encode(text[:-i or None])), True) for i in range(4)]
+
+
 def test_secrets_and_ledger(spark):
     key = "0123456789abcdef" * 2
     texts = [None, f"é token = \"{key}\" end", "token=ab password: longenough", f"é token = \"{key}\" end"]
